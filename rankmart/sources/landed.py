@@ -35,8 +35,10 @@ def landed_for_calendar(landed: DataFrame, calendar: DataFrame) -> DataFrame:
     ``calendar`` is generated from its bounds (one row per week), so it is
     broadcast.
     """
-    return unique_files(landed).join(F.broadcast(calendar.select("request_date")),
-                                     "request_date", "left_semi")
+    dates = F.broadcast(calendar.select(F.col("request_date").alias("_rm_day")))
+    files = unique_files(landed)
+    return (files.join(dates, F.col("request_date") == F.col("_rm_day"), "left_semi")
+            .select(*files.columns))
 
 
 def file_load_id(received_at: str | Column = "received_at",
