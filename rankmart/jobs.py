@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankmart.functions.dates import dates_dimension as _dates_dimension
 from rankmart.functions.dates import weekly_calendar
 from rankmart.plans import checks as C
 from rankmart.plans import inventory as I
@@ -161,11 +160,6 @@ def lists_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return S.lists_dimension(_raw(spark, folder).lists)
 
 
-def dates_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The reporting calendar; the folder is not read (the calendar is fixed by its bounds)."""
-    return _dates_dimension(spark)
-
-
 def best_sellers_facts(spark: SparkSession, folder: str) -> DataFrame:
     return S.build_star(spark, _raw(spark, folder)).facts
 

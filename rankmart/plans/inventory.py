@@ -8,32 +8,41 @@ declared schema, so keys added in later weeks become new nullable columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.sources import landed as L
 
 
-def _keys(level: str, source: DataFrame, json_col: str) -> DataFrame:
-    return source.select("source_path", "request_date", F.lit(level).alias("level"),
-                         F.explode(F.json_object_keys(json_col)).alias("field"))
+def _tagged_keys(level: str, obj) -> Column:
+    """(level, key) structs for the keys of one JSON object text; none when not an object."""
+    keys = F.coalesce(F.json_object_keys(obj), F.array().cast("array<string>"))
+    return F.transform(keys, lambda k: F.struct(F.lit(level).alias("level"), k.alias("field")))
+
+
+def _json_array(text) -> Column:
+    items = F.from_json(text, "array<string>")
+    return F.coalesce(items, F.array().cast("array<string>"))
 
 
 def field_inventory(landed: DataFrame) -> DataFrame:
-    """One row per (level, key): files carrying it and its first and last request date."""
-    texts = L.good_bodies(L.unique_files(landed)).select(
-        "source_path", "request_date", F.get_json_object("body", "$.results").alias("results_json"))
-    lists = texts.select("source_path", "request_date",
-                         F.explode(F.from_json(F.get_json_object("results_json", "$.lists"),
-                                               "array<string>")).alias("list_json"))
-    books = lists.select("source_path", "request_date",
-                         F.explode(F.from_json(F.get_json_object("list_json", "$.books"),
-                                               "array<string>")).alias("book_json"))
-    keys = (_keys("results", texts, "results_json")
-            .unionByName(_keys("list", lists, "list_json"))
-            .unionByName(_keys("book", books, "book_json")))
-    return (keys.groupBy("level", "field")
-            .agg(F.countDistinct("source_path").cast("bigint").alias("files"),
+    """One row per (level, key): files carrying it and its first and last request date.
+
+    Each good file is parsed once into the distinct (level, key) pairs it
+    carries, so the final aggregation counts files without a distinct-count
+    shuffle and a key present in millions of books costs one row per file.
+    """
+    results = F.get_json_object("body", "$.results")
+    lists = _json_array(F.get_json_object("_rm_results", "$.lists"))
+    list_keys = F.flatten(F.transform(lists, lambda lst: _tagged_keys("list", lst)))
+    book_keys = F.flatten(F.transform(lists, lambda lst: F.flatten(F.transform(
+        _json_array(F.get_json_object(lst, "$.books")), lambda b: _tagged_keys("book", b)))))
+    per_file = (L.good_bodies(L.unique_files(landed))
+                .select("request_date", results.alias("_rm_results"))
+                .select("request_date", F.explode(F.array_distinct(F.concat(
+                    _tagged_keys("results", F.col("_rm_results")), list_keys, book_keys))).alias("k")))
+    return (per_file.groupBy(F.col("k.level").alias("level"), F.col("k.field").alias("field"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("files"),
                  F.min("request_date").alias("first_request_date"),
                  F.max("request_date").alias("last_request_date")))
 

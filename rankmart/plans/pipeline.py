@@ -42,14 +42,22 @@ NAMED_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 }
 
 
+# Largest result written as a single CSV file; larger ones keep their (sorted)
+# partitions, one part file each, in row order by part number.
+SINGLE_FILE_ROWS = 1_000_000
+
+
 def csv_export(df: DataFrame, path: str) -> int:
-    """Write ``df`` as one CSV file (header, minimal quoting, row order kept).
+    """Write ``df`` as CSV (header, minimal quoting, row order kept); returns rows written.
 
-    A report's result is small, so its rows are gathered into a single
-    partition, which keeps the order of a sorted result; returns rows written.
+    A result of at most ``SINGLE_FILE_ROWS`` rows becomes one file: merging
+    partitions in order keeps a sorted result's order. A larger one is written
+    as ordered part files instead of funnelling it through one task.
     """
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return df.sparkSession.read.options(**CSV_OPTIONS).csv(path).count()
+    rows = df.count()
+    out = df.coalesce(1) if rows <= SINGLE_FILE_ROWS else df
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return rows
 
 
 def run_reports(star: Star, warehouse: Warehouse,

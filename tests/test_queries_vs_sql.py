@@ -13,7 +13,7 @@ PLANS = [
     "publishers_rank", "teams_bought", "run_reports", "elt_run", "prior_claim_flags",
     "distinct_books_per_list", "top3_appearances_per_title", "build_star_schema",
     "authors_dimension", "publishers_dimension", "books_dimension", "lists_dimension",
-    "dates_dimension", "unresolved_fact_keys", "renamed_lists", "shared_titles",
+    "unresolved_fact_keys", "renamed_lists", "shared_titles",
     "facts_outside_calendar", "book_quarter_best_rank", "publisher_quarter_points",
     "top_title_per_year", "teams_bought_by_year", "list_week_number_ones",
     "first_week_per_title", "entry_weeks",
@@ -42,3 +42,11 @@ def test_matches_reference_sql(spark, small, package, name):
 @pytest.mark.parametrize("package,name", CASES, ids=[n for _, n in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, package, name):
     _check(spark, odd, package, name)
+
+
+def test_dates_dimension_matches_reference_sql(spark, small):
+    from rankmart.functions.dates import dates_dimension
+    df = dates_dimension(spark)
+    cols, rows = duck_rows(small, reference_sql("rankmart.plans", "dates_dimension"))
+    assert df.columns == cols
+    assert canon([tuple(r) for r in df.collect()]) == canon(rows)
