@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rankmart.functions.dates import (REPORT_END, REPORT_START, calendar_days, in_calendar,
                                       parse_week)
+from rankmart.operators.joins import join_checked
 from rankmart.plans.star import FACT_KEYS, Star
 from rankmart.plans.trace import traced_entries
 from rankmart.sources.tables import RawTables
@@ -171,21 +172,25 @@ def validate_star_schema(star: Star, entries: DataFrame) -> DataFrame:
     row_balance = (facts.select(F.lit(1).alias("v"))
                    .unionByName(entries.select(F.lit(-1).alias("v")))
                    .agg(F.abs(F.sum("v")).alias("n")))
-    dangling = facts.select("id", *FACT_KEYS)
+    calendar = star.dates.select(F.col("date_id").alias("id"))
     key_dims = {"book_id": star.books.df.select("id"),
                 "author_id": star.authors.df.select("id"),
                 "publisher_id": star.publishers.df.select("id"),
                 "list_id": star.lists.select("id").distinct(),
-                "published_date_id": star.dates.select(F.col("date_id").alias("id")),
-                "previous_published_date_id": star.dates.select(F.col("date_id").alias("id")),
-                "next_published_date_id": star.dates.select(F.col("date_id").alias("id"))}
+                "published_date_id": calendar,
+                "previous_published_date_id": calendar,
+                "next_published_date_id": calendar}
+    # Distinct key values first (few), then the unmatched ones (normally none),
+    # then one broadcast lookup per key: the fact itself is never shuffled.
+    dangling = facts.select(*FACT_KEYS)
     broken = None
     for key, ids in key_dims.items():
-        marker = f"_rm_has_{key}"
-        dangling = dangling.join(ids.select(F.col("id").alias(key), F.lit(True).alias(marker)),
-                                 key, "left")
-        cond = F.col(key).isNotNull() & F.col(marker).isNull()
-        broken = cond if broken is None else (broken | cond)
+        marker = f"_rm_bad_{key}"
+        values = facts.select(key).filter(F.col(key).isNotNull()).distinct()
+        unmatched = (values.join(ids.select(F.col("id").alias(key)), key, "left_anti")
+                     .select(key, F.lit(True).alias(marker)))
+        dangling = join_checked(dangling, unmatched, key, "left")
+        broken = F.col(marker).isNotNull() if broken is None else (broken | F.col(marker).isNotNull())
 
     def summed(frames):
         return _union(frames).agg(F.sum("n").alias("n"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rankmart.functions.dates import parse_day
 from rankmart.functions.scoring import TEAM_BY_RANK, rank_points, team_label
+from rankmart.operators.joins import join_checked
 from rankmart.operators.ranking import earliest_per_group, rank_within, top_k
 
 # Default parameters of the four named reports.
@@ -129,13 +130,15 @@ def prior_claim_flags(chart: DataFrame, year: int = TEAMS_YEAR,
 
     Per book and rank the earliest week is aggregated first; a row is flagged
     when some other rank's earliest week is before its own. This replaces a
-    correlated self-join by one aggregation and one join on the book key.
+    correlated self-join by one aggregation and one join on the book key; the
+    per-book side is broadcast when counted small, so a hot book never lands
+    whole in one task.
     """
     table = TEAM_BY_RANK if teams is None else teams
     cands = _candidates(chart.filter(F.col("year") == year), table, book).select(book, "rank", "week")
     firsts = cands.groupBy(book).agg(*[
         F.min(F.when(F.col("rank") == r, F.col("week"))).alias(f"_rm_first_{r}") for r in sorted(table)])
-    joined = cands.join(firsts, book)
+    joined = join_checked(cands, firsts, book)
     earlier = None
     for r in sorted(table):
         cond = (F.col("rank") != r) & (F.col(f"_rm_first_{r}") < F.col("week"))

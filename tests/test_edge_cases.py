@@ -124,3 +124,18 @@ def test_first_week_per_title(raw):
             for r in R.first_week_per_title(traced_entries(raw, ["title", "rank"])).collect()}
     assert rows["ALPHA"] == (dt.date(2022, 1, 2), 1, 2)
     assert rows["ZETA"] == (dt.date(2024, 3, 3), 1, 1)
+
+
+def test_star_checks_catch_a_broken_build(star, raw):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+    broken_facts = star.facts.withColumn(
+        "book_id", F.when(F.col("rank") == 6, F.lit(999)).otherwise(F.col("book_id")))
+    gappy_authors = S.Dimension(star.authors.df.withColumn(
+        "id", F.when(F.col("id") == 5, F.lit(7)).otherwise(F.col("id"))), star.authors.rows)
+    bad = replace(star, facts=broken_facts, authors=gappy_authors)
+    got = {r.check: r.failing_rows for r in validate_star_schema(bad, raw.entries).collect()}
+    assert got["dangling_keys"] == 1
+    assert got["dimension_id_gaps"] == 1
+    assert got["fact_vs_entry_rows"] == 0
