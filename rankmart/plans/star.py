@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankmart.functions.dates import (REPORT_END, REPORT_START, calendar_date_id, calendar_days,
                                       dates_dimension, parse_week)
@@ -180,6 +181,12 @@ def build_star(spark: SparkSession, raw: RawTables, start: str = REPORT_START,
                 dates_dimension(spark, start, end), facts, start, end)
 
 
+FACT_COLUMNS = ("id", "published_date_id", "previous_published_date_id", "next_published_date_id",
+                "book_id", "list_id", "author_id", "publisher_id", "rank", "rank_last_week",
+                "weeks_on_list")
+FACT_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in FACT_COLUMNS])
+
+
 def read_star(spark: SparkSession, folder_of, start: str = REPORT_START,
               end: str = REPORT_END) -> Star:
     """A star written earlier; ``folder_of(name)`` gives each table's folder."""
@@ -190,18 +197,31 @@ def read_star(spark: SparkSession, folder_of, start: str = REPORT_START,
         df = read(name)
         return Dimension(df, df.count())
 
+    # Declared so the partition column reads back as bigint, not as an inferred int.
+    facts = spark.read.schema(FACT_SCHEMA).parquet(folder_of("best_sellers_facts"))
+    facts = facts.select(*FACT_COLUMNS)
     return Star(dim("authors_dimension"), dim("publishers_dimension"), dim("books_dimension"),
-                read("lists_dimension"), read("dates_dimension"), read("best_sellers_facts"),
-                start, end)
+                read("lists_dimension"), read("dates_dimension"), facts, start, end)
 
 
 def write_star(star: Star, folder_of) -> dict[str, int]:
-    """Write the six tables, replacing an earlier build; returns rows read back."""
+    """Write the six tables, replacing an earlier build; returns rows read back.
+
+    The fact table is partitioned by list week (``published_date_id``), so a
+    report on one year or quarter reads only those weeks' files: the filter on
+    the broadcast calendar prunes fact partitions at run time. A rebalance
+    before the write evens out file sizes, splitting a heavy week and merging
+    light ones.
+    """
     spark = star.facts.sparkSession
     counts = {}
     for name, df in star.tables().items():
         path = folder_of(name)
-        df.write.mode("overwrite").parquet(path)
+        if name == "best_sellers_facts":
+            (df.hint("rebalance", "published_date_id").write.mode("overwrite")
+             .partitionBy("published_date_id").parquet(path))
+        else:
+            df.write.mode("overwrite").parquet(path)
         counts[name] = spark.read.parquet(path).count()
     return counts
 

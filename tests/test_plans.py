@@ -39,3 +39,13 @@ def test_fact_build_has_no_single_partition_step(spark, small):
     # Books carry their best row through a partial aggregation before the shuffle.
     books_plan = _plan(S.best_book_rows(raw.entries))
     assert "partial_max" in books_plan
+
+
+def test_year_reports_prune_fact_partitions(spark, small):
+    from rankmart.session import scratch_folder
+    root = scratch_folder(spark, "test-prune")
+    S.write_star(S.build_star(spark, RawTables.read(spark, small)), lambda n: f"{root}/{n}")
+    star = S.read_star(spark, lambda n: f"{root}/{n}")
+    df = R.star_most_weeks_in_top_3(star)
+    df.collect()
+    assert "dynamicpruning" in _plan(df).lower()
