@@ -28,25 +28,31 @@ class Numbered:
     rows: int
 
 
-def _partition_offsets(tagged: DataFrame) -> tuple[Column, int]:
-    """First id minus one for each partition, as an expression on the partition id."""
+# Up to this many partitions the offsets travel inside the plan as a literal
+# array; beyond it they are broadcast as a small table keyed by partition id.
+MAX_LITERAL_OFFSETS = 4096
+
+
+def _number(tagged: DataFrame, id_col: str) -> Numbered:
+    """Add ``id_col`` = offset of the row's partition + its position within it + 1."""
     counts = dict(tagged.groupBy(_PID).count().collect())  # one row per partition
     n_parts = (max(counts) + 1) if counts else 0
     offsets, running = [], 0
     for pid in range(n_parts):
         offsets.append(running)
         running += counts.get(pid, 0)
-    if not offsets:
-        return F.lit(0).cast("bigint"), 0
-    table = F.array(*[F.lit(o).cast("bigint") for o in offsets])
-    return F.element_at(table, F.col(_PID) + 1), running
-
-
-def _number(tagged: DataFrame, id_col: str) -> Numbered:
-    offset, total = _partition_offsets(tagged)
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    numbered = tagged.withColumn(id_col, (offset + position + 1).cast("bigint")).drop(_PID, _MID)
-    return Numbered(numbered, total)
+    if n_parts <= MAX_LITERAL_OFFSETS:
+        table = F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else None
+        offset = F.element_at(table, F.col(_PID) + 1) if offsets else F.lit(0).cast("bigint")
+        numbered = tagged.withColumn(id_col, (offset + position + 1).cast("bigint"))
+    else:
+        spark = tagged.sparkSession
+        table = spark.createDataFrame(list(enumerate(offsets)), f"{_PID} int, _rm_offset bigint")
+        numbered = (tagged.join(F.broadcast(table), _PID)
+                    .withColumn(id_col, (F.col("_rm_offset") + position + 1).cast("bigint"))
+                    .drop("_rm_offset"))
+    return Numbered(numbered.drop(_PID, _MID), running)
 
 
 def tag_positions(df: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankmart.plans.concurrent import run_together
 from rankmart.sources import landed as L
 from rankmart.sources.tables import ENTRIES_SCHEMA, LISTS_SCHEMA, SNAPSHOTS_SCHEMA, Warehouse
 
@@ -57,18 +58,21 @@ def load_good_files(spark: SparkSession, staged: DataFrame, warehouse: Warehouse
     """Write the staged files' rejects, raw rows, manifest and load log."""
     started = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     bad = L.rejects(staged)
-    write_partitions(bad, warehouse.raw_path("rejects"))
-
     good = L.good(staged)
     snaps = L.snapshot_rows(good)
     lists = L.list_rows(good)
     entries = L.entry_rows(good)
-    write_partitions(snaps.select(*_raw_columns(SNAPSHOTS_SCHEMA)), warehouse.raw_path("snapshots"))
-    write_partitions(lists.withColumnRenamed("list_position", "position")
-                     .select(*_raw_columns(LISTS_SCHEMA)), warehouse.raw_path("lists"))
-    write_partitions(entries.select(*_raw_columns(ENTRIES_SCHEMA)), warehouse.raw_path("entries"))
     summaries = L.file_summaries(good)
-    write_partitions(summaries, warehouse.raw_path("loaded_files"))
+    outputs = {
+        "rejects": bad,
+        "snapshots": snaps.select(*_raw_columns(SNAPSHOTS_SCHEMA)),
+        "lists": lists.withColumnRenamed("list_position", "position").select(*_raw_columns(LISTS_SCHEMA)),
+        "entries": entries.select(*_raw_columns(ENTRIES_SCHEMA)),
+        "loaded_files": summaries,
+    }
+    run_together([lambda df=df, name=name: write_partitions(df, warehouse.raw_path(name))
+                  for name, df in outputs.items()])
+    # The load log is written last: status 0 means every raw row of the load is in place.
     log = good.select("load_id", "request_date",
                       F.lit(started).cast("timestamp_ntz").alias("inserted_at"),
                       F.lit(0).cast("bigint").alias("status"))

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rankmart.plans import reports as R
+from rankmart.plans.concurrent import run_together
 from rankmart.plans.ingest import ingest
 from rankmart.plans.star import Star, build_star, read_star, write_star
 from rankmart.sources.tables import RAW_TABLES, RawTables, Warehouse
@@ -64,24 +65,28 @@ def run_reports(star: Star, warehouse: Warehouse,
                 reports: dict[str, Callable[[Star], DataFrame]] | None = None) -> DataFrame:
     """Run each report on one star and write it; one status row per report."""
     spark = star.facts.sparkSession
-    statuses = []
-    for name, build in (reports or NAMED_REPORTS).items():
+
+    def one(name: str, build: Callable[[Star], DataFrame]) -> tuple[str, str, int]:
         try:
-            rows = csv_export(build(star), warehouse.report_path(name))
-            statuses.append((name, "ok", rows))
+            return name, "ok", csv_export(build(star), warehouse.report_path(name))
         except Exception:  # a failing report is recorded and the others still run
-            statuses.append((name, "failed", 0))
+            return name, "failed", 0
+
+    chosen = reports or NAMED_REPORTS
+    statuses = run_together([lambda n=n, b=b: one(n, b) for n, b in chosen.items()])
     return spark.createDataFrame(statuses, "report string, status string, row_count bigint")
 
 
 def export_tables(tables: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Write each table to the export folder (replacing earlier output) and count it back."""
     spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, int]:
         path = warehouse.export_path(name)
         df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    counts = run_together([lambda n=n, df=df: write(n, df) for n, df in tables.items()])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -95,8 +100,8 @@ def export_warehouse(spark: SparkSession, raw: RawTables, star: Star,
 
 def build_and_write_star(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> Star:
     """Rebuild all six star tables, replace the previous build, and read it back."""
-    write_star(build_star(spark, raw), warehouse.star_path)
-    return read_star(spark, warehouse.star_path)
+    counts = write_star(build_star(spark, raw), warehouse.star_path)
+    return read_star(spark, warehouse.star_path, counts=counts)
 
 
 def elt_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -29,6 +29,7 @@ from rankmart.functions.dates import (REPORT_END, REPORT_START, calendar_date_id
                                       dates_dimension, parse_week)
 from rankmart.operators.keys import number_in_order, number_rows
 from rankmart.operators.ranking import best_per_group
+from rankmart.plans.concurrent import run_together
 from rankmart.plans.trace import list_weeks
 from rankmart.sources.tables import RawTables
 
@@ -173,9 +174,10 @@ def build_star(spark: SparkSession, raw: RawTables, start: str = REPORT_START,
                end: str = REPORT_END) -> Star:
     """Build all six star tables from every raw row (reloads and partial loads included)."""
     entries = raw.entries
-    authors = authors_dimension(entries)
-    publishers = publishers_dimension(entries)
-    books = books_dimension(entries)
+    # The three numbered dimensions are independent: their jobs run together.
+    authors, publishers, books = run_together([lambda: authors_dimension(entries),
+                                               lambda: publishers_dimension(entries),
+                                               lambda: books_dimension(entries)])
     facts = best_sellers_facts(raw, authors, publishers, books, start, end)
     return Star(authors, publishers, books, lists_dimension(raw.lists),
                 dates_dimension(spark, start, end), facts, start, end)
@@ -188,14 +190,17 @@ FACT_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in FACT_COLUMNS
 
 
 def read_star(spark: SparkSession, folder_of, start: str = REPORT_START,
-              end: str = REPORT_END) -> Star:
-    """A star written earlier; ``folder_of(name)`` gives each table's folder."""
+              end: str = REPORT_END, counts: dict[str, int] | None = None) -> Star:
+    """A star written earlier; ``folder_of(name)`` gives each table's folder.
+
+    ``counts`` (as returned by ``write_star``) spares recounting dimensions.
+    """
     def read(name):
         return spark.read.parquet(folder_of(name))
 
     def dim(name):
         df = read(name)
-        return Dimension(df, df.count())
+        return Dimension(df, counts[name] if counts and name in counts else df.count())
 
     # Declared so the partition column reads back as bigint, not as an inferred int.
     facts = spark.read.schema(FACT_SCHEMA).parquet(folder_of("best_sellers_facts"))
@@ -214,16 +219,19 @@ def write_star(star: Star, folder_of) -> dict[str, int]:
     light ones.
     """
     spark = star.facts.sparkSession
-    counts = {}
-    for name, df in star.tables().items():
+
+    def write(name: str, df: DataFrame) -> int:
         path = folder_of(name)
         if name == "best_sellers_facts":
             (df.hint("rebalance", "published_date_id").write.mode("overwrite")
              .partitionBy("published_date_id").parquet(path))
         else:
             df.write.mode("overwrite").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
-    return counts
+        return spark.read.parquet(path).count()
+
+    tables = star.tables()
+    counts = run_together([lambda n=n, df=df: write(n, df) for n, df in tables.items()])
+    return dict(zip(tables, counts))
 
 
 def star_row_counts(star: Star) -> DataFrame:

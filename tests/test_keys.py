@@ -30,3 +30,12 @@ def test_unordered_ids_are_dense(spark, small):
     assert sorted(ids) == list(range(1, entries.count() + 1))
     again = {r.row_id: r.id for r in number_rows(entries.select("row_id")).df.collect()}
     assert again == {r.row_id: r.id for r in out.df.collect()}
+
+
+def test_many_partitions_use_an_offset_table(spark, monkeypatch):
+    from rankmart.operators import keys
+    monkeypatch.setattr(keys, "MAX_LITERAL_OFFSETS", 2)
+    df = spark.range(0, 1000, numPartitions=7).select(F.col("id").alias("v"))
+    out = number_in_order(df, [F.col("v").desc()], partitions=5)
+    assert [(r.id, r.v) for r in out.df.orderBy("id").collect()] == [(i + 1, 999 - i) for i in range(1000)]
+    assert sorted(r.id for r in number_rows(df).df.collect()) == list(range(1, 1001))
