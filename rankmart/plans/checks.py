@@ -50,11 +50,24 @@ def completed_loads(load_log: DataFrame) -> DataFrame:
     return load_log.filter(F.col("status") == 0).select("load_id").distinct()
 
 
+def _null_counts(df: DataFrame, checks: dict[str, str]) -> list[DataFrame]:
+    """One pass over ``df`` counting nulls of several columns; one check row each."""
+    sums = df.agg(*[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(name)
+                    for name, c in checks.items()])
+    return [_check(name, sums.select(F.col(name).alias("n"))) for name in checks]
+
+
 def validate_raw_tables(raw: RawTables) -> DataFrame:
-    """Ten checks on the raw tables; each counts its failing rows (0 when clean)."""
+    """Ten checks on the raw tables; each counts its failing rows (0 when clean).
+
+    Rows of unfinished loads are counted per load id first (one small row per
+    load), so the load-log comparison never touches row-level data.
+    """
     snaps, lists, entries = raw.snapshots, raw.lists, raw.entries
-    load_ids = _union([t.select("load_id") for t in (snaps, lists, entries)])
-    incomplete = load_ids.join(completed_loads(raw.load_log), "load_id", "left_anti")
+    per_load = _union([t.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
+                       for t in (snaps, lists, entries)])
+    incomplete = (per_load.join(completed_loads(raw.load_log), "load_id", "left_anti")
+                  .agg(F.sum("n").alias("n")))
     return _union([
         _check("snapshot_row_id_repeats", repeated_rows(snaps, "row_id")),
         _check("list_row_id_repeats", repeated_rows(lists, "row_id")),
@@ -65,10 +78,9 @@ def validate_raw_tables(raw: RawTables) -> DataFrame:
             entries.join(lists.select(F.col("row_id").alias("parent_id")), "parent_id", "left_anti"))),
         _check("snapshots_bad_published_date",
                _count_where(snaps, parse_week("published_date").isNull())),
-        _check("lists_null_list_id", _count_where(lists, F.col("list_id").isNull())),
-        _check("entries_null_title", _count_where(entries, F.col("title").isNull())),
-        _check("entries_null_rank", _count_where(entries, F.col("rank").isNull())),
-        _check("rows_of_incomplete_loads", _rows(incomplete)),
+        *_null_counts(lists, {"lists_null_list_id": "list_id"}),
+        *_null_counts(entries, {"entries_null_title": "title", "entries_null_rank": "rank"}),
+        _check("rows_of_incomplete_loads", incomplete),
     ])
 
 

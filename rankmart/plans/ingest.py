@@ -47,10 +47,15 @@ class IngestResult:
 
 
 def stage_responses(spark: SparkSession, files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Classify and parse the files once and write them to a staging table."""
+    """Classify and parse the files once and write them to a new staging table."""
+    return spark.read.parquet(stage_path(spark, files, warehouse))
+
+
+def stage_path(spark: SparkSession, files: DataFrame, warehouse: Warehouse) -> str:
+    """Write the classified, parsed files to a new staging folder; returns its path."""
     path = warehouse.staging_path(f"responses-{uuid.uuid4().hex[:12]}")
     L.classify(files).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return path
 
 
 def load_good_files(spark: SparkSession, staged: DataFrame, warehouse: Warehouse,

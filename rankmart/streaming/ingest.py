@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rankmart.plans.ingest import load_good_files, stage_responses, write_partitions
+from rankmart.plans.ingest import load_good_files, stage_path, write_partitions
 from rankmart.sources import landed as L
-from rankmart.sources.tables import LANDED_SCHEMA, Warehouse
+from rankmart.sources.tables import LANDED_SCHEMA, Warehouse, remove_own_folder
 
 
 def landed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,8 +38,9 @@ def stream_ingest(spark: SparkSession, landing_path: str, warehouse: Warehouse,
                   available_now: bool = True) -> StreamingQuery:
     """Start loading landed files into the warehouse as they arrive."""
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        staged = stage_responses(spark, L.unique_files(batch), warehouse)
-        load_good_files(spark, staged, warehouse)
+        path = stage_path(spark, L.unique_files(batch), warehouse)
+        load_good_files(spark, spark.read.parquet(path), warehouse)
+        remove_own_folder(spark, path)  # this batch's staging copy is no longer needed
 
     writer = (landed_stream(spark, landing_path, max_files_per_trigger).writeStream
               .foreachBatch(load_batch).option("checkpointLocation", checkpoint_path))
