@@ -82,12 +82,6 @@ def weekly_calendar(spark: SparkSession, start: str = REQUEST_START, end: str =
         F.date_add(F.lit(first), (F.col("id") * step_days).cast("int")).alias("request_date"))
 
 
-def weekly_calendar_size(start: str = REQUEST_START, end: str = REQUEST_END,
-                         step_days: int = REQUEST_STEP_DAYS) -> int:
-    first, last = parse_day(start), parse_day(end)
-    return 0 if first > last else (last - first).days // step_days + 1
-
-
 def seconds_since_epoch(ts: str | Column) -> Column:
     """Whole seconds of a timestamp without time zone, independent of the session zone."""
     c = as_col(ts)

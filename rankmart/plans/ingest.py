@@ -43,7 +43,6 @@ class IngestResult:
     flattened: DataFrame    # one row per loaded book entry, with file and list context
     rejects: DataFrame      # one row per rejected file
     loaded: DataFrame       # one row per loaded file with list and book counts
-    load_ids: DataFrame     # the load ids written by this run
 
 
 def stage_responses(spark: SparkSession, files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -87,7 +86,7 @@ def load_good_files(spark: SparkSession, staged: DataFrame, warehouse: Warehouse
         "source_path", "list_position", "position", "request_date", "published_date", "list_id",
         "list_name", "display_name", "updated", "rank", "rank_last_week", "weeks_on_list",
         "title", "author", "publisher", "description", "primary_isbn13")
-    return IngestResult(flattened, bad.drop("load_id"), summaries, good.select("load_id"))
+    return IngestResult(flattened, bad.drop("load_id"), summaries)
 
 
 def ingest(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,

@@ -232,15 +232,3 @@ def write_star(star: Star, folder_of) -> dict[str, int]:
     tables = star.tables()
     counts = run_together([lambda n=n, df=df: write(n, df) for n, df in tables.items()])
     return dict(zip(tables, counts))
-
-
-def star_row_counts(star: Star) -> DataFrame:
-    """Row count of each star table of a build."""
-    spark = star.facts.sparkSession
-    rows = [("authors_dimension", star.authors.rows),
-            ("publishers_dimension", star.publishers.rows),
-            ("books_dimension", star.books.rows),
-            ("lists_dimension", star.lists.count()),
-            ("dates_dimension", calendar_days(star.start, star.end)),
-            ("best_sellers_facts", star.facts.count())]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
