@@ -249,6 +249,17 @@ def list_week_number_ones(spark: SparkSession, folder: str) -> DataFrame:
     return R.list_week_number_ones(traced)
 
 
+def author_quarter_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The publisher ranking's points, per exact author text instead of per publisher."""
+    chart = _chart(spark, folder, "title", "author", "rank")
+    return R.publisher_quarter_points(chart, publisher="author")
+
+
+def rank_history_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    traced = traced_entries(_raw(spark, folder), ["title", "rank", "rank_last_week"])
+    return C.rank_history_mismatches(traced)
+
+
 def first_week_per_title(spark: SparkSession, folder: str) -> DataFrame:
     traced = traced_entries(_raw(spark, folder), ["title", "rank"])
     return R.first_week_per_title(traced)

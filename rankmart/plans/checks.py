@@ -228,3 +228,26 @@ def missing_weeks(spark: SparkSession, calendar: DataFrame, load_log: DataFrame,
               .agg(F.countDistinct("source_path").cast("bigint").alias("landed_files")))
     return (uncovered.join(landed, "request_date", "left")
             .select("request_date", F.coalesce(F.col("landed_files"), _zero()).alias("landed_files")))
+
+
+def rank_history_mismatches(traced: DataFrame) -> DataFrame:
+    """Per list and week: entries whose reported last-week rank disagrees with the loaded charts.
+
+    An entry is checked when its list was loaded for the week before (seven
+    days earlier); the rank seen then for the same exact title (best over
+    loads) must equal ``rank_last_week``, with 0 meaning "not on the list".
+    Both sides are aggregated to one row per list, title and week before the
+    join, so reloaded weeks do not multiply rows.
+    """
+    rows = traced.filter(F.col("week").isNotNull() & F.col("list_id").isNotNull()
+                         & F.col("title").isNotNull() & F.col("rank_last_week").isNotNull())
+    seen = (rows.groupBy("list_id", "title", F.date_add("week", 7).alias("week"))
+            .agg(F.min("rank").alias("_rm_seen")))
+    loaded = rows.select("list_id", F.date_add("week", 7).alias("week")).distinct()
+    checked = join_checked(rows.select("list_id", "title", "week", "rank_last_week"), loaded,
+                           ["list_id", "week"], "left_semi")
+    compared = checked.join(seen, ["list_id", "title", "week"], "left")
+    differs = F.col("rank_last_week") != F.coalesce(F.col("_rm_seen"), F.lit(0))
+    return (compared.groupBy("list_id", "week")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("checked"),
+                 F.sum(F.when(differs, 1).otherwise(0)).cast("bigint").alias("mismatches")))
