@@ -55,17 +55,20 @@ def _good_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per good landed file with the list-week dates of its answer."""
     return L.snapshot_rows(_good_files(spark, folder)).select(
         "source_path", "request_date", "bestsellers_date", "published_date",
         "previous_published_date", "next_published_date")
 
 
 def flatten_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per list of each good landed file, with its 0-based position."""
     return L.list_rows(_good_files(spark, folder)).select(
         "source_path", "list_position", "list_id", "list_name", "display_name", "updated")
 
 
 def flatten_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per book of each list of each good landed file, values kept exactly."""
     return L.entry_rows(_good_files(spark, folder)).select(
         "source_path", "list_position", "position", "rank", "rank_last_week", "weeks_on_list",
         "title", "author", "publisher", "description", "contributor", "contributor_note",
@@ -74,18 +77,22 @@ def flatten_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_lineage_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot, list and entry rows of the good files with reproducible ids and parent ids."""
     return L.lineage_ids(_good_files(spark, folder))
 
 
 def response_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys carried at each nesting level of the good responses, and when each appeared."""
     return I.field_inventory(read_landed(spark, folder))
 
 
 def infer_response_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The good responses read with an inferred schema, so later fields become columns."""
     return I.infer_responses(spark, read_landed(spark, folder), scratch_folder(spark, "inferred"))
 
 
 def missing_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Request dates of the weekly calendar with neither a completed load nor a good landed file."""
     classified = L.classify(L.unique_files(read_landed(spark, folder)))
     load_log = _raw(spark, folder).load_log
     return C.missing_weeks(spark, weekly_calendar(spark), load_log, classified)
@@ -111,56 +118,69 @@ def append_load(spark: SparkSession, folder: str) -> DataFrame:
 # --- raw-table checks ---------------------------------------------------------
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten data-quality checks on the raw tables, each with its failing row count."""
     return C.validate_raw_tables(_raw(spark, folder))
 
 
 def incomplete_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ids whose rows were written but whose load never completed."""
     return C.incomplete_loads(_raw(spark, folder))
 
 
 def reloaded_list_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """List weeks loaded more than once, which inflate appearance counts."""
     return C.reloaded_list_weeks(_raw(spark, folder))
 
 
 def orphan_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that cannot be traced to their list or snapshot row."""
     return C.orphan_entries(_raw(spark, folder))
 
 
 def renamed_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """List numbers carrying more than one name tuple."""
     return C.renamed_lists(_raw(spark, folder).lists)
 
 
 def shared_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles carried by more than one author text (merged into one book)."""
     return C.shared_titles(_raw(spark, folder).entries)
 
 
 def facts_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries whose list week has no calendar key, per week text."""
     return C.facts_outside_calendar(_raw(spark, folder))
 
 
 def entry_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry with its list number and list-week dates."""
     return _entry_weeks(_raw(spark, folder))
 
 
 # --- star schema ---------------------------------------------------------------
 
 def authors_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct author texts with dense ids by name (null last)."""
     return S.authors_dimension(_raw(spark, folder).entries).df
 
 
 def publishers_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct publisher texts with dense ids by name (null last)."""
     return S.publishers_dimension(_raw(spark, folder).entries).df
 
 
 def books_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per title with the attributes of its longest-description entry."""
     return S.books_dimension(_raw(spark, folder).entries).df
 
 
 def lists_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct list identities and names keyed by list number."""
     return S.lists_dimension(_raw(spark, folder).lists)
 
 
 def best_sellers_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per raw entry with dimension keys instead of natural values."""
     return S.build_star(spark, _raw(spark, folder)).facts
 
 
@@ -172,15 +192,18 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Five checks on a star build: row balance, dense ids and resolvable keys."""
     raw = _raw(spark, folder)
     return C.validate_star_schema(S.build_star(spark, raw), raw.entries)
 
 
 def unresolved_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """How many fact rows lack each dimension key."""
     return C.unresolved_fact_keys(S.build_star(spark, _raw(spark, folder)))
 
 
 def export_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw and star tables, one folder each; row counts read back."""
     warehouse = _warehouse(spark, folder, "export")
     raw = warehouse.raw(spark)
     return P.export_warehouse(spark, raw, S.build_star(spark, raw), warehouse)
@@ -189,62 +212,76 @@ def export_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------
 
 def least_unique_book(spark: SparkSession, folder: str) -> DataFrame:
+    """The three lists with the fewest distinct books in the reporting calendar."""
     return R.least_unique_book(_chart(spark, folder, "title"))
 
 
 def distinct_books_per_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct books per list in the reporting calendar, for every list."""
     return R.distinct_books_per_list(_chart(spark, folder, "title"))
 
 
 def approx_distinct_books_per_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct books per list (HyperLogLog++)."""
     return R.approx_distinct_books_per_list(_chart(spark, folder, "title"))
 
 
 def approx_distinct_titles_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct titles charting per quarter (HyperLogLog++)."""
     return R.approx_distinct_titles_per_quarter(_chart(spark, folder, "title"))
 
 
 def most_weeks_in_top_3(spark: SparkSession, folder: str) -> DataFrame:
+    """The title with the most top-three appearances in 2022."""
     return R.most_weeks_in_top_3(_chart(spark, folder, "title", "rank"))
 
 
 def top3_appearances_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-three appearances in 2022 for every title."""
     return R.top3_appearances_per_title(_chart(spark, folder, "title", "rank"))
 
 
 def top_title_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """For every year, the titles with the most top-three appearances."""
     return R.top_title_per_year(_chart(spark, folder, "title", "rank"))
 
 
 def book_quarter_best_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Best rank per title, publisher and quarter: the ranking's scoring base."""
     return R.book_quarter_best_rank(_chart(spark, folder)).withColumnRenamed(
         "publisher", "publisher_name")
 
 
 def publisher_quarter_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per publisher and quarter, without the top-five cut."""
     return R.publisher_quarter_points(_chart(spark, folder)).withColumnRenamed(
         "publisher", "publisher_name")
 
 
 def publishers_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five publishers per quarter by points, ties kept, in presentation order."""
     ranked = R.publishers_rank(_chart(spark, folder)).withColumnRenamed("publisher", "publisher_name")
     return R.ordered_publishers_rank(ranked.select(
         "publisher_name", "year", "quarter", "total_points", "publishers_rank"))
 
 
 def teams_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """First-touch attribution of each 2023 title to the review team that needed it first."""
     return R.teams_bought(_chart(spark, folder, "title", "rank"))
 
 
 def teams_bought_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """First-touch attribution for every year at once."""
     return R.teams_bought_by_year(_chart(spark, folder, "title", "rank"))
 
 
 def prior_claim_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """2023 candidate rows flagged when the other rank saw the title in an earlier week."""
     return R.prior_claim_flags(_chart(spark, folder, "title", "rank"))
 
 
 def list_week_number_ones(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles at rank one per list and week."""
     traced = traced_entries(_raw(spark, folder), ["title", "rank"])
     return R.list_week_number_ones(traced)
 
@@ -256,11 +293,13 @@ def author_quarter_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_history_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list and week, entries whose last-week rank disagrees with the loaded week before."""
     traced = traced_entries(_raw(spark, folder), ["title", "rank", "rank_last_week"])
     return C.rank_history_mismatches(traced)
 
 
 def first_week_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's first week, best rank that week and number of lists."""
     traced = traced_entries(_raw(spark, folder), ["title", "rank"])
     return R.first_week_per_title(traced)
 
