@@ -339,9 +339,3 @@ GROUP BY s.published_date, l.list_id
 def adhoc_sql_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run an example caller-supplied SQL text over the registered raw tables."""
     return P.sql_report(spark, WEEKLY_LIST_SIZES_SQL, _raw(spark, folder))
-
-
-def flagship(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarterly publisher ranking, the headline report."""
-    return publishers_rank(spark, folder)
-
