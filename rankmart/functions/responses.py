@@ -68,7 +68,11 @@ def reject_reason(http_status: str | Column, body: str | Column, parsed: str | C
     few bodies the schema parse already flagged.
     """
     status, text, p = as_col(http_status), as_col(body), as_col(parsed)
-    malformed = p.getField(CORRUPT_FIELD).isNotNull() & F.json_object_keys(text).isNull()
+    # The parser stops after the first complete value, so text after the
+    # closing brace is caught by looking at the last non-blank character.
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    malformed = ((p.getField(CORRUPT_FIELD).isNotNull() & F.json_object_keys(text).isNull())
+                 | ~closed)
     return (F.when(status.isNull() | (status != 200), F.lit(REASON_STATUS))
             .when(text.isNull() | p.isNull() | malformed, F.lit(REASON_UNPARSEABLE))
             .when(p.getField("results").isNull(), F.lit(REASON_NO_RESULTS)))

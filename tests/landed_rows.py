@@ -58,6 +58,10 @@ ROWS = [
      dt.datetime(2022, 1, 15, 7, 0, 0), 200, '{"status": "ERROR", "errors": ["not yet"]}'),
     ("landing/request_date=2022-01-14/response-7.json", dt.date(2022, 1, 14),
      dt.datetime(2022, 1, 15, 8, 0, 0), 200, EMPTY_LISTS),
+    ("landing/request_date=2022-01-14/response-8.json", dt.date(2022, 1, 14),
+     dt.datetime(2022, 1, 15, 9, 0, 0), 200, EMPTY_LISTS + " trailing text"),
+    ("landing/request_date=2022-01-14/response-9.json", dt.date(2022, 1, 14),
+     dt.datetime(2022, 1, 15, 10, 0, 0), 200, '{"status": "OK", "results": "not an object"}\n'),
 ]
 
 EXPECTED_REASONS = {
@@ -65,6 +69,8 @@ EXPECTED_REASONS = {
     "landing/request_date=2022-01-14/response-4.json": "http_status",
     "landing/request_date=2022-01-14/response-5.json": "unparseable",
     "landing/request_date=2022-01-14/response-6.json": "no_results",
+    "landing/request_date=2022-01-14/response-8.json": "unparseable",
+    "landing/request_date=2022-01-14/response-9.json": "no_results",
 }
 
 

@@ -19,7 +19,7 @@ def files(spark):
 
 def test_copies_count_once(files):
     paths = [r.source_path for r in files.collect()]
-    assert len(paths) == len(set(paths)) == 7
+    assert len(paths) == len(set(paths)) == 9
 
 
 def test_rejects_carry_first_failing_reason(files):
@@ -66,7 +66,7 @@ def test_rerun_adds_no_rows(spark):
     assert first == second == {"snapshots": 3, "lists": 3, "entries": 4}
     log = warehouse.raw(spark).load_log.collect()
     assert len(log) == 3 and all(r.status == 0 for r in log)
-    assert warehouse.rejects(spark).count() == 4
+    assert warehouse.rejects(spark).count() == 6
 
 
 def test_field_inventory_sees_drift(spark):

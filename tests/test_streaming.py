@@ -36,7 +36,7 @@ def test_restart_gives_the_batch_result(spark):
             _table(getattr(batch.raw(spark), name), *cols)
     assert _table(streamed.loaded_files(spark), "source_path", "lists", "books") == \
         _table(batch.loaded_files(spark), "source_path", "lists", "books")
-    assert streamed.rejects(spark).count() == 4
+    assert streamed.rejects(spark).count() == 6
 
 
 def test_quarantine_stream_writes_each_reject_once(spark):
@@ -48,4 +48,4 @@ def test_quarantine_stream_writes_each_reject_once(spark):
     _arrive(spark, landing, ROWS[2:])  # repeats one reject already seen
     run_to_completion(stream_quarantine(spark, landing, warehouse, checkpoint))
     paths = [r.source_path for r in warehouse.rejects(spark).collect()]
-    assert len(paths) == len(set(paths)) == 4
+    assert len(paths) == len(set(paths)) == 6
