@@ -71,8 +71,8 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed responses table of a data folder."""
-    return read_parquet(spark, f"{folder}/landed_responses.parquet")
+    """The landed responses table of a data folder (declared schema: no footer inference)."""
+    return read_parquet(spark, f"{folder}/landed_responses.parquet", LANDED_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -86,9 +86,9 @@ class RawTables:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, with_log: bool = True) -> RawTables:
-        """Read ``<folder>/<table>.parquet`` for each raw table."""
+        """Read ``<folder>/<table>.parquet`` for each raw table, with the declared schemas."""
         def one(name):
-            return read_parquet(spark, f"{folder}/{name}.parquet")
+            return read_parquet(spark, f"{folder}/{name}.parquet", RAW_SCHEMAS[name])
         return cls(one("snapshots"), one("lists"), one("entries"),
                    one("load_log") if with_log else None)
 
