@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
 def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_rows: int | None = None) -> DataFrame:
     """``left.join(right)``, broadcasting ``right`` when it is proven small."""
     if is_bounded(right, max_rows):
         right = F.broadcast(right)
