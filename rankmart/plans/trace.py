@@ -4,8 +4,9 @@
 ``entries``), giving one row per list with its list number and week; entries
 then join that once on ``parent_id``. ``row_id`` is unique in every raw table,
 so neither join multiplies rows. The planner broadcasts the small sides when
-their measured size allows and otherwise sort-merges on the lineage id, which
-is never skewed (a list holds at most a few dozen books).
+their measured size allows and otherwise sort-merges on the lineage id; a
+list id holding unusually many entries is split across tasks by adaptive
+execution's skew handling.
 """
 
 from __future__ import annotations
