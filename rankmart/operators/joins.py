@@ -1,8 +1,8 @@
 """Joins whose broadcast side is counted before it is broadcast.
 
 A side is broadcast only after counting at most ``max_rows + 1`` of its rows
-shows it is small; otherwise the join is left to a shuffle, where adaptive
-execution splits a skewed key's partition across tasks.
+shows it is small; otherwise the join shuffles, with the left side's hot keys
+spread over several tasks (see ``rankmart.operators.skew``).
 """
 
 from __future__ import annotations
@@ -24,5 +24,10 @@ def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
                  max_rows: int | None = None) -> DataFrame:
     """``left.join(right)``, broadcasting ``right`` when it is proven small."""
     if is_bounded(right, max_rows):
-        right = F.broadcast(right)
+        return left.join(F.broadcast(right), on, how)
+    if isinstance(on, str) and how in ("inner", "left"):
+        from rankmart.operators.skew import spread_join
+        key = "_rm_right_key"
+        joined = spread_join(left, right.withColumnRenamed(on, key), on, key, how)
+        return joined.drop(key)
     return left.join(right, on, how)

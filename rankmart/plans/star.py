@@ -29,6 +29,7 @@ from rankmart.functions.dates import (REPORT_END, REPORT_START, calendar_date_id
                                       dates_dimension, parse_week)
 from rankmart.operators.keys import number_in_order, number_rows
 from rankmart.operators.ranking import best_per_group
+from rankmart.operators.skew import hot_keys, spread_join
 from rankmart.plans.concurrent import run_together
 from rankmart.plans.trace import list_weeks
 from rankmart.sources.tables import RawTables
@@ -44,7 +45,7 @@ FACT_KEYS = ("published_date_id", "previous_published_date_id", "next_published_
              "book_id", "list_id", "author_id", "publisher_id")
 
 # Largest dimension (in rows) joined to the fact as a broadcast; larger ones
-# are sort-merged, with adaptive execution splitting skewed keys.
+# are joined by a shuffle that spreads hot keys over several tasks.
 MAX_BROADCAST_DIMENSION_ROWS = 1_000_000
 
 
@@ -93,12 +94,19 @@ def lists_dimension(lists: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _lookup(df: DataFrame, dim: Dimension, left_key: str, right_key: str, alias: str) -> DataFrame:
-    keys = dim.df.select(F.col(right_key).alias(f"_rm_{alias}_key"), F.col("id").alias(alias))
+def _lookup(df: DataFrame, dim: Dimension, left_key: str, right_key: str, alias: str,
+            entries: DataFrame) -> DataFrame:
+    """Attach ``dim``'s id for ``left_key``: broadcast when the dimension is small
+    enough, else a shuffle join whose hot keys (counted on the raw entries) are
+    spread across tasks."""
+    key = f"_rm_{alias}_key"
+    keys = dim.df.select(F.col(right_key).alias(key), F.col("id").alias(alias))
     if dim.rows <= MAX_BROADCAST_DIMENSION_ROWS:
-        keys = F.broadcast(keys)
-    return (df.join(keys, F.col(left_key) == F.col(f"_rm_{alias}_key"), "left")
-            .drop(f"_rm_{alias}_key"))
+        joined = df.join(F.broadcast(keys), F.col(left_key) == F.col(key), "left")
+    else:
+        joined = spread_join(df, keys, left_key, key, "left",
+                             hot=hot_keys(entries.select(left_key), left_key), spread_by=["id"])
+    return joined.drop(key)
 
 
 def best_sellers_facts(raw: RawTables, authors: Dimension, publishers: Dimension, books: Dimension,
@@ -113,9 +121,9 @@ def best_sellers_facts(raw: RawTables, authors: Dimension, publishers: Dimension
     weeks = list_weeks(raw, how="left").select(
         "list_row_id", "list_id", "published_date", "previous_published_date", "next_published_date")
     facts = numbered.df.join(weeks, F.col("parent_id") == F.col("list_row_id"), "left")
-    facts = _lookup(facts, books, "title", "title", "book_id")
-    facts = _lookup(facts, authors, "author", "name", "author_id")
-    facts = _lookup(facts, publishers, "publisher", "publisher_name", "publisher_id")
+    facts = _lookup(facts, books, "title", "title", "book_id", raw.entries)
+    facts = _lookup(facts, authors, "author", "name", "author_id", raw.entries)
+    facts = _lookup(facts, publishers, "publisher", "publisher_name", "publisher_id", raw.entries)
 
     def date_key(text):
         return calendar_date_id(parse_week(text), start, end)

@@ -41,3 +41,34 @@ def test_checked_joins_without_broadcast(spark, small, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert _bag(jobs.prior_claim_flags(spark, small)) == flags
     assert _bag(jobs.validate_star_schema(spark, small)) == stars
+
+
+def test_hot_keys_are_spread_and_rows_kept(spark, small, monkeypatch):
+    from rankmart.operators import skew
+    raw = RawTables.read(spark, small)
+    star = S.build_star(spark, raw)
+    broadcast = _bag(star.facts)
+    monkeypatch.setattr(S, "MAX_BROADCAST_DIMENSION_ROWS", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(skew, "SPREAD_WAYS", 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert skew.hot_keys(raw.entries, "publisher").count() > 0
+        spread = S.best_sellers_facts(raw, star.authors, star.publishers, star.books)
+        assert "_rm_salt" in spread._jdf.queryExecution().optimizedPlan().toString()
+        assert _bag(spread) == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_join_inner_and_left(spark):
+    from rankmart.operators.skew import spread_join
+    # Made-up rows: key "hot" holds most of the big side; "none" has no partner.
+    big = spark.createDataFrame([(i, "hot" if i % 5 else k) for i, k in
+                                 zip(range(200), ["a", "b", "none", None] * 50)], "id long, k string")
+    small = spark.createDataFrame([("hot", 1), ("a", 2), ("b", 3), ("b", 4)], "sk string, v int")
+    for how in ("inner", "left"):
+        plain = _bag(big.join(small, big.k == small.sk, how))
+        spread = _bag(spread_join(big, small, "k", "sk", how, hot=spark.createDataFrame(
+            [("hot",)], "_rm_hot_key string"), ways=3))
+        assert spread == plain
