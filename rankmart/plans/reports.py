@@ -190,11 +190,13 @@ def _with_titles(df: DataFrame, star) -> DataFrame:
 
 
 def star_least_unique_book(star, n: int = LEAST_UNIQUE_N) -> DataFrame:
+    """``least_unique_book`` on a star build: distinct book ids per list."""
     return least_unique_book(star.chart(), n, book="book_id")
 
 
 def star_most_weeks_in_top_3(star, year: int = TOP3_YEAR, max_rank: int = TOP3_MAX_RANK,
                              n: int = TOP3_N) -> DataFrame:
+    """``most_weeks_in_top_3`` on a star build; titles attached to the per-book counts."""
     counts = _with_titles(top3_appearances_per_title(star.chart(), year, max_rank, "book_id"), star)
     return top_k(counts.select("title", "weeks_in_top_3"),
                  [F.col("weeks_in_top_3").desc(), F.col("title").asc()], n)
@@ -202,6 +204,7 @@ def star_most_weeks_in_top_3(star, year: int = TOP3_YEAR, max_rank: int = TOP3_M
 
 def star_publishers_rank(star, start: str = RANKING_START, end: str = RANKING_END,
                          points: dict[int, int] | None = None, k: int = RANKING_TOP) -> DataFrame:
+    """``publishers_rank`` on a star build; names attached to the ranked rows only."""
     ranked = publishers_rank(star.chart(), start, end, points, k, book="book_id",
                              publisher="publisher_id")
     return (ranked.join(star.publisher_names(), "publisher_id", "left")
@@ -209,6 +212,7 @@ def star_publishers_rank(star, start: str = RANKING_START, end: str = RANKING_EN
 
 
 def star_teams_bought(star, year: int = TEAMS_YEAR, teams: dict[int, str] | None = None) -> DataFrame:
+    """``teams_bought`` on a star build, attributed per book id, then titled."""
     bought = teams_bought(star.chart(), year, teams, book="book_id")
     return _with_titles(bought, star).select("title", "bought_by")
 
