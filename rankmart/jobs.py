@@ -337,5 +337,10 @@ GROUP BY s.published_date, l.list_id
 
 
 def adhoc_sql_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run an example caller-supplied SQL text over the registered raw tables."""
-    return P.sql_report(spark, WEEKLY_LIST_SIZES_SQL, _raw(spark, folder))
+    """Run an example caller-supplied SQL text over the registered raw tables.
+
+    The tables are registered in a new session sharing this one's Spark
+    context, so the caller's own temporary views are left untouched.
+    """
+    session = spark.newSession()
+    return P.sql_report(session, WEEKLY_LIST_SIZES_SQL, _raw(session, folder))
\ No newline at end of file
