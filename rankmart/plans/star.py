@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankmart.functions.dates import (REPORT_END, REPORT_START, calendar_date_id, calendar_days,
-                                      dates_dimension, parse_week)
+from rankmart.functions.dates import (REPORT_END, REPORT_START, calendar_date_id, dates_dimension,
+                                      parse_week)
 from rankmart.operators.keys import number_in_order, number_rows
 from rankmart.operators.ranking import best_per_group
 from rankmart.operators.skew import hot_keys, spread_join
