@@ -53,9 +53,16 @@ def response_schema() -> T.StructType:
                          T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
-def parse_body(body: str | Column) -> Column:
-    """Parse a body with the declared schema; malformed text sets the corrupt column."""
-    return F.from_json(as_col(body), response_schema(),
+def shape_schema() -> T.StructType:
+    """Just enough of a body to classify it: the parser still reads the whole text
+    (so truncation is caught) but builds no list or book values."""
+    return T.StructType([T.StructField("results", _text_struct(("published_date",))),
+                         T.StructField(CORRUPT_FIELD, T.StringType())])
+
+
+def parse_body(body: str | Column, schema: T.StructType | None = None) -> Column:
+    """Parse a body (full schema by default); malformed text sets the corrupt column."""
+    return F.from_json(as_col(body), schema or response_schema(),
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 

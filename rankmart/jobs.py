@@ -46,8 +46,8 @@ def landed_for_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected landed files with the first reason that applies."""
-    classified = L.classify(L.unique_files(read_landed(spark, folder)))
-    return L.rejects(classified).select("source_path", "request_date", "http_status", "reason")
+    rejected = L.reject_rows(L.unique_files(read_landed(spark, folder)))
+    return rejected.select("source_path", "request_date", "http_status", "reason")
 
 
 def _good_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def infer_response_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Request dates of the weekly calendar with neither a completed load nor a good landed file."""
-    classified = L.classify(L.unique_files(read_landed(spark, folder)))
+    classified = L.with_reason(L.unique_files(read_landed(spark, folder)))
     load_log = _raw(spark, folder).load_log
     return C.missing_weeks(spark, weekly_calendar(spark), load_log, classified)
 

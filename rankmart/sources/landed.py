@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rankmart.functions.dates import seconds_since_epoch
 from rankmart.functions.responses import (BOOK_FIELDS, INTEGER_FIELDS, as_integer, parse_body,
-                                          reject_reason)
+                                          reject_reason, shape_schema)
 from rankmart.operators.dedupe import drop_copies
 
 # Digits of the per-file load id suffix.
@@ -50,11 +50,23 @@ def file_load_id(received_at: str | Column = "received_at",
                     F.lpad(digits.cast("string"), LOAD_ID_DIGITS, "0"))
 
 
+def with_reason(files: DataFrame) -> DataFrame:
+    """Files with their reject ``reason`` (null when good), parsed only as far as needed."""
+    parsed = files.withColumn("_rm_parsed", parse_body("body", shape_schema()))
+    return (parsed.withColumn("reason", reject_reason("http_status", "body", "_rm_parsed"))
+            .drop("_rm_parsed"))
+
+
 def good_bodies(files: DataFrame) -> DataFrame:
     """The good files, all columns kept (body included)."""
-    parsed = files.withColumn("_rm_parsed", parse_body("body"))
-    return (parsed.filter(reject_reason("http_status", "body", "_rm_parsed").isNull())
-            .drop("_rm_parsed"))
+    return with_reason(files).filter(F.col("reason").isNull()).drop("reason")
+
+
+def reject_rows(files: DataFrame) -> DataFrame:
+    """One row per rejected file with its reason and load id, without parsing lists or books."""
+    return (with_reason(files).filter(F.col("reason").isNotNull())
+            .select("source_path", "request_date", "received_at", "http_status", "reason",
+                    file_load_id().alias("load_id")))
 
 
 def classify(files: DataFrame) -> DataFrame:

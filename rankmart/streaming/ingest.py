@@ -53,7 +53,7 @@ def stream_quarantine(spark: SparkSession, landing_path: str, warehouse: Warehou
                       available_now: bool = True) -> StreamingQuery:
     """Start writing rejected landed files to the rejects table as they arrive."""
     def reject_batch(batch: DataFrame, _batch_id: int) -> None:
-        bad = L.rejects(L.classify(L.unique_files(batch)))
+        bad = L.reject_rows(L.unique_files(batch))
         write_partitions(bad, warehouse.raw_path("rejects"))
 
     writer = (landed_stream(spark, landing_path, max_files_per_trigger).writeStream

@@ -81,3 +81,11 @@ def test_inferred_schema_gains_new_columns(spark):
     book = df.schema["results"].dataType["lists"].dataType.elementType["books"].dataType.elementType
     assert "buy_links" in book.fieldNames()
     assert df.count() == 3
+
+
+def test_light_classification_agrees_with_full_parse(files):
+    full = {r.source_path: r.reason for r in L.rejects(L.classify(files)).collect()}
+    light = {r.source_path: r.reason for r in L.reject_rows(files).collect()}
+    assert light == full
+    assert {r.source_path for r in L.good_bodies(files).collect()} == \
+        {r.source_path for r in L.good(L.classify(files)).collect()}
