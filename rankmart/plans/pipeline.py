@@ -12,9 +12,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankmart.functions.dates import REPORT_END, REPORT_START
 from rankmart.plans import reports as R
 from rankmart.plans.concurrent import run_together
 from rankmart.plans.ingest import ingest
@@ -33,14 +35,34 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The four named reports over a star build, with their default parameters and
-# the order their rows are presented in.
-NAMED_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    "least_unique_book": R.star_least_unique_book,
-    "most_weeks_in_top_3": R.star_most_weeks_in_top_3,
-    "publishers_rank": lambda star: R.ordered_publishers_rank(R.star_publishers_rank(star)),
-    "teams_bought": lambda star: R.star_teams_bought(star).orderBy("title"),
-}
+@dataclass(frozen=True)
+class ReportParams:
+    """Parameters of the four named reports (defaults: the original report years)."""
+
+    least_unique_n: int = R.LEAST_UNIQUE_N
+    top3_year: int = R.TOP3_YEAR
+    top3_max_rank: int = R.TOP3_MAX_RANK
+    top3_n: int = R.TOP3_N
+    ranking_start: str = R.RANKING_START
+    ranking_end: str = R.RANKING_END
+    ranking_top: int = R.RANKING_TOP
+    teams_year: int = R.TEAMS_YEAR
+
+
+def named_reports(params: ReportParams | None = None) -> dict[str, Callable[[Star], DataFrame]]:
+    """The four named reports over a star build, in their presentation order."""
+    p = params or ReportParams()
+    return {
+        "least_unique_book": lambda star: R.star_least_unique_book(star, p.least_unique_n),
+        "most_weeks_in_top_3": lambda star: R.star_most_weeks_in_top_3(
+            star, p.top3_year, p.top3_max_rank, p.top3_n),
+        "publishers_rank": lambda star: R.ordered_publishers_rank(R.star_publishers_rank(
+            star, p.ranking_start, p.ranking_end, k=p.ranking_top)),
+        "teams_bought": lambda star: R.star_teams_bought(star, p.teams_year).orderBy("title"),
+    }
+
+
+NAMED_REPORTS = named_reports()
 
 
 # Largest result written as a single CSV file; larger ones keep their (sorted)
@@ -98,18 +120,24 @@ def export_warehouse(spark: SparkSession, raw: RawTables, star: Star,
     return export_tables(tables, warehouse)
 
 
-def build_and_write_star(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> Star:
+def build_and_write_star(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
+                         start: str = REPORT_START, end: str = REPORT_END) -> Star:
     """Rebuild all six star tables, replace the previous build, and read it back."""
-    counts = write_star(build_star(spark, raw), warehouse.star_path)
-    return read_star(spark, warehouse.star_path, counts=counts)
+    counts = write_star(build_star(spark, raw, start, end), warehouse.star_path)
+    return read_star(spark, warehouse.star_path, start, end, counts=counts)
 
 
-def elt_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Ingest, model, report and export in one job; returns the report statuses."""
+def elt_run(spark: SparkSession, landed: DataFrame, warehouse: Warehouse,
+            start: str = REPORT_START, end: str = REPORT_END,
+            params: ReportParams | None = None) -> DataFrame:
+    """Ingest, model, report and export in one job; returns the report statuses.
+
+    ``start``/``end`` bound the reporting calendar; ``params`` the reports.
+    """
     ingest(spark, landed, warehouse)
     raw = warehouse.raw(spark)
-    star = build_and_write_star(spark, raw, warehouse)
-    statuses = run_reports(star, warehouse)
+    star = build_and_write_star(spark, raw, warehouse, start, end)
+    statuses = run_reports(star, warehouse, named_reports(params))
     export_warehouse(spark, raw, star, warehouse)
     return statuses
 
