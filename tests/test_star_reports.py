@@ -9,6 +9,7 @@ from rankmart.plans import star as S
 from rankmart.plans.trace import chart_rows
 from rankmart.session import scratch_folder
 from rankmart.sources.tables import RawTables
+from tests.oracle import canon
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def both(spark, data_dir):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return canon([tuple(r) for r in df.collect()])
 
 
 def test_least_unique_book(both):
