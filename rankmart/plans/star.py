@@ -118,12 +118,15 @@ def best_sellers_facts(raw: RawTables, authors: Dimension, publishers: Dimension
     """
     numbered = number_rows(raw.entries.select(
         "parent_id", "title", "author", "publisher", "rank", "rank_last_week", "weeks_on_list"))
-    weeks = list_weeks(raw, how="left").select(
-        "list_row_id", "list_id", "published_date", "previous_published_date", "next_published_date")
-    facts = numbered.df.join(weeks, F.col("parent_id") == F.col("list_row_id"), "left")
-    facts = _lookup(facts, books, "title", "title", "book_id", raw.entries)
+    # Natural values become ids first (broadcast lookups run map-side), so the
+    # lineage join below shuffles integers instead of title and name texts.
+    facts = _lookup(numbered.df, books, "title", "title", "book_id", raw.entries)
     facts = _lookup(facts, authors, "author", "name", "author_id", raw.entries)
     facts = _lookup(facts, publishers, "publisher", "publisher_name", "publisher_id", raw.entries)
+    facts = facts.drop("title", "author", "publisher")
+    weeks = list_weeks(raw, how="left").select(
+        "list_row_id", "list_id", "published_date", "previous_published_date", "next_published_date")
+    facts = facts.join(weeks, F.col("parent_id") == F.col("list_row_id"), "left")
 
     def date_key(text):
         return calendar_date_id(parse_week(text), start, end)
