@@ -298,6 +298,12 @@ def rank_history_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return C.rank_history_mismatches(traced)
 
 
+def weekly_list_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list and week: entry rows, distinct titles and loads."""
+    traced = traced_entries(_raw(spark, folder), ["title", "load_id"])
+    return R.weekly_list_sizes(traced)
+
+
 def first_week_per_title(spark: SparkSession, folder: str) -> DataFrame:
     """Each title's first week, best rank that week and number of lists."""
     traced = traced_entries(_raw(spark, folder), ["title", "rank"])

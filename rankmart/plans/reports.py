@@ -168,6 +168,15 @@ def list_week_number_ones(traced: DataFrame) -> DataFrame:
             .select("list_id", "week", "title").distinct())
 
 
+def weekly_list_sizes(traced: DataFrame) -> DataFrame:
+    """Per list and week: entry rows, distinct titles and loads, to spot short or doubled lists."""
+    rows = traced.filter(F.col("week").isNotNull() & F.col("list_id").isNotNull())
+    return (rows.groupBy("list_id", "week")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("entries"),
+                 F.countDistinct("title").cast("bigint").alias("titles"),
+                 F.countDistinct("load_id").cast("bigint").alias("loads")))
+
+
 def first_week_per_title(traced: DataFrame) -> DataFrame:
     """Each title's earliest week, its best rank that week and how many lists carried it.
 

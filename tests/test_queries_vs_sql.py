@@ -17,6 +17,7 @@ PLANS = [
     "facts_outside_calendar", "book_quarter_best_rank", "publisher_quarter_points",
     "top_title_per_year", "teams_bought_by_year", "list_week_number_ones",
     "first_week_per_title", "entry_weeks", "author_quarter_points", "rank_history_mismatches",
+    "weekly_list_sizes",
 ]
 SOURCES = [
     "response_field_inventory", "ingest_landed_responses", "landed_for_calendar",
