@@ -75,9 +75,10 @@ def reject_reason(http_status: str | Column, body: str | Column, parsed: str | C
     few bodies the schema parse already flagged.
     """
     status, text, p = as_col(http_status), as_col(body), as_col(parsed)
-    # The parser stops after the first complete value, so text after the
-    # closing brace is caught by looking at the last non-blank character.
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    # The parser stops after the first complete value. Read as the only element
+    # of an array, a body with anything behind it is malformed or has company.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    closed = F.coalesce(F.size(alone) == 1, F.lit(False))
     malformed = ((p.getField(CORRUPT_FIELD).isNotNull() & F.json_object_keys(text).isNull())
                  | ~closed)
     return (F.when(status.isNull() | (status != 200), F.lit(REASON_STATUS))

@@ -98,6 +98,12 @@ def missing_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return C.missing_weeks(spark, weekly_calendar(spark), load_log, classified)
 
 
+def retrieval_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekly request date: where its files are expected, what landed and what was loaded."""
+    classified = L.with_reason(L.unique_files(read_landed(spark, folder)))
+    return C.retrieval_status(weekly_calendar(spark), _raw(spark, folder).load_log, classified)
+
+
 # --- loading -----------------------------------------------------------------
 
 def ingest_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,8 +306,12 @@ def rank_history_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_list_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Per list and week: entry rows, distinct titles and loads."""
-    traced = traced_entries(_raw(spark, folder), ["title", "load_id"])
-    return R.weekly_list_sizes(traced)
+    return R.weekly_list_sizes(_raw(spark, folder))
+
+
+def weeks_on_list_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries whose reported weeks on the list disagree with the loaded weeks."""
+    return C.weeks_on_list_drift(traced_entries(_raw(spark, folder), ["row_id", "title", "weeks_on_list"]))
 
 
 def first_week_per_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,8 +332,8 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the publisher ranking as CSV and return the file's rows as text."""
     path = scratch_folder(spark, "csv") + "/publishers_rank"
-    P.csv_export(publishers_rank(spark, folder), path)
-    return spark.read.options(**P.CSV_OPTIONS).csv(path)
+    P.csv_export(publishers_rank(spark, folder), path, R.publishers_rank_order())
+    return spark.read.options(**P.CSV_OPTIONS, multiLine="true").csv(path)
 
 
 def elt_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,21 +342,22 @@ def elt_run(spark: SparkSession, folder: str) -> DataFrame:
     return P.elt_run(spark, read_landed(spark, folder), warehouse)
 
 
-# Example ad hoc query: entries and distinct titles per list week and list.
-WEEKLY_LIST_SIZES_SQL = """
-SELECT s.published_date, l.list_id, COUNT(*) AS entries, COUNT(DISTINCT e.title) AS titles
-FROM entries e
-JOIN lists l ON e.parent_id = l.row_id
-JOIN snapshots s ON l.parent_id = s.row_id
-GROUP BY s.published_date, l.list_id
+# Example ad hoc query: charted entries and distinct books per publisher and list.
+PUBLISHER_LISTS_SQL = """
+SELECT p.publisher_name, l.display_name, COUNT(*) AS entries, COUNT(DISTINCT f.book_id) AS books
+FROM best_sellers_facts f
+JOIN publishers_dimension p ON f.publisher_id = p.id
+JOIN lists_dimension l ON f.list_id = l.id
+GROUP BY p.publisher_name, l.display_name
 """
 
 
 def adhoc_sql_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run an example caller-supplied SQL text over the registered raw tables.
+    """Run an example caller-supplied SQL text over the registered raw and star tables.
 
     The tables are registered in a new session sharing this one's Spark
     context, so the caller's own temporary views are left untouched.
     """
     session = spark.newSession()
-    return P.sql_report(session, WEEKLY_LIST_SIZES_SQL, _raw(session, folder))
+    raw = _raw(session, folder)
+    return P.sql_report(session, PUBLISHER_LISTS_SQL, raw, S.build_star(session, raw))

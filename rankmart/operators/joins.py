@@ -1,7 +1,6 @@
 """Joins whose broadcast side is counted before it is broadcast.
 
-A side is broadcast only after counting at most ``max_rows + 1`` of its rows
-shows it is small; otherwise the join shuffles, with the left side's hot keys
+A side is broadcast only after a count of its rows shows it is small; otherwise the join shuffles, with the left side's hot keys
 spread over several tasks (see ``rankmart.operators.skew``).
 """
 
@@ -15,9 +14,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    """True when ``df`` has at most ``max_rows`` rows ."""
     limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit
 
 
 def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",

@@ -6,9 +6,8 @@ one long-running title) makes one task do that share of the work. Here the
 hot keys are found first by a partially aggregated count of the big side's
 key column; their rows on the big side are spread over ``ways`` salt values
 by a hash of the row, and the small side's rows for those keys are copied
-once per salt. Other keys keep salt 0 and join as usual. The hot-key list is
-counted before it is broadcast; with no hot keys, or too many, the plain join
-is used (adaptive execution still splits skewed partitions at run time).
+once per salt. Other keys keep salt 0 and join as usual. Rows whose key is null
+match nothing and are spread in the same way.
 """
 
 from __future__ import annotations
@@ -16,24 +15,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows on the big side counts as hot.
-HOT_KEY_ROWS = 2_000_000
+# A key with at least this share of the big side's rows counts as hot, so there
+# are at most ``1 / HOT_KEY_SHARE`` of them and their list can be broadcast.
+HOT_KEY_SHARE = 0.001
 # Salt values a hot key's rows are spread over.
 SPREAD_WAYS = 32
-# Most hot keys handled by salting (the list is broadcast).
-MAX_HOT_KEYS = 100_000
 
 _HOT = "_rm_hot_key"
 _IS_HOT = "_rm_is_hot"
 _SALT = "_rm_salt"
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
-    """Distinct values of ``key`` with at least ``min_rows`` rows (nulls never match)."""
-    threshold = HOT_KEY_ROWS if min_rows is None else min_rows
+def hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> DataFrame:
+    """Distinct values of ``key`` that hold at least ``min_share`` of all rows (nulls never match)."""
+    share = HOT_KEY_SHARE if min_share is None else min_share
+    least = max(2, share * df.count())
     return (df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(_HOT))
             .agg(F.count(F.lit(1)).alias("_rm_rows"))
-            .filter(F.col("_rm_rows") >= threshold)
+            .filter(F.col("_rm_rows") >= least)
             .select(_HOT))
 
 
@@ -56,12 +55,9 @@ def spread_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     """
     n_ways = SPREAD_WAYS if ways is None else ways
     hot = hot_keys(big, big_key) if hot is None else hot
-    n_hot = hot.limit(MAX_HOT_KEYS + 1).count()
-    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
-        return big.join(small, F.col(big_key) == F.col(small_key), how)
     spread_cols: list[Column] = [F.col(c) for c in (spread_by or big.columns)]
     salted_big = (_mark(big, big_key, hot)
-                  .withColumn(_SALT, F.when(F.col(_IS_HOT), F.pmod(F.xxhash64(*spread_cols), F.lit(n_ways)))
+                  .withColumn(_SALT, F.when(F.col(_IS_HOT) | F.col(big_key).isNull(), F.pmod(F.xxhash64(*spread_cols), F.lit(n_ways)))
                               .otherwise(F.lit(0)).cast("int"))
                   .drop(_IS_HOT))
     copies = F.when(F.col(_IS_HOT), F.sequence(F.lit(0), F.lit(n_ways - 1))).otherwise(F.array(F.lit(0)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmart.functions.dates import (REPORT_END, REPORT_START, calendar_days, in_calendar,
@@ -236,18 +236,51 @@ def rank_history_mismatches(traced: DataFrame) -> DataFrame:
     An entry is checked when its list was loaded for the week before (seven
     days earlier); the rank seen then for the same exact title (best over
     loads) must equal ``rank_last_week``, with 0 meaning "not on the list".
-    Both sides are aggregated to one row per list, title and week before the
-    join, so reloaded weeks do not multiply rows.
+    Entries whose rank a week before is not known are skipped. Both sides are
+    aggregated to one row per list, title and week before the join, so reloaded weeks do not multiply rows.
     """
-    rows = traced.filter(F.col("week").isNotNull() & F.col("list_id").isNotNull()
-                         & F.col("title").isNotNull() & F.col("rank_last_week").isNotNull())
-    seen = (rows.groupBy("list_id", "title", F.date_add("week", 7).alias("week"))
-            .agg(F.min("rank").alias("_rm_seen")))
-    loaded = rows.select("list_id", F.date_add("week", 7).alias("week")).distinct()
+    placed = traced.filter("week IS NOT NULL AND list_id IS NOT NULL")
+    rows = placed.filter("title IS NOT NULL AND rank_last_week IS NOT NULL")
+    seen = (placed.filter("title IS NOT NULL").groupBy("list_id", "title", F.date_add("week", 7).alias("week"))
+            .agg(F.min("rank").alias("_rm_seen"), F.lit(True).alias("_rm_listed")))
+    loaded = placed.select("list_id", F.date_add("week", 7).alias("week")).distinct()
     checked = join_checked(rows.select("list_id", "title", "week", "rank_last_week"), loaded,
                            ["list_id", "week"], "left_semi")
-    compared = checked.join(seen, ["list_id", "title", "week"], "left")
+    compared = (checked.join(seen, ["list_id", "title", "week"], "left")
+                .filter("_rm_listed IS NULL OR _rm_seen IS NOT NULL"))
     differs = F.col("rank_last_week") != F.coalesce(F.col("_rm_seen"), F.lit(0))
     return (compared.groupBy("list_id", "week")
             .agg(F.count(F.lit(1)).cast("bigint").alias("checked"),
                  F.sum(F.when(differs, 1).otherwise(0)).cast("bigint").alias("mismatches")))
+
+
+def weeks_on_list_drift(traced: DataFrame) -> DataFrame:
+    """Entries whose ``weeks_on_list`` differs from the distinct loaded weeks counted so far.
+
+    Weeks before the first load can't be counted, so a larger reported number
+    is no proof of an error.
+    """
+    rows = traced.filter("week IS NOT NULL AND list_id IS NOT NULL AND title IS NOT NULL")
+    key = ["list_id", "title", "week"]
+    so_far = Window.partitionBy("list_id", "title").orderBy("week")  # one row per week at most
+    counted = (rows.select(*key).distinct()
+               .withColumn("counted_weeks", F.row_number().over(so_far).cast("bigint")))
+    return (rows.join(counted, key).filter("weeks_on_list <> counted_weeks")
+            .select("row_id", "list_id", "week", "title", "weeks_on_list", "counted_weeks"))
+
+
+def retrieval_status(calendar: DataFrame, load_log: DataFrame, classified_files: DataFrame) -> DataFrame:
+    """Per request date of the calendar: its landing folder, the files there and the loads made of them."""
+    good = F.when(F.col("reason").isNull(), F.col("source_path"))
+    files = classified_files.groupBy("request_date").agg(
+        F.countDistinct("source_path").alias("files"), F.countDistinct(good).alias("good_files"))
+    loads = (load_log.filter("status = 0").groupBy("request_date")
+             .agg(F.count(F.lit(1)).alias("completed_loads")))
+    counts = {name: F.coalesce(F.col(name), _zero()) for name in ("files", "good_files", "completed_loads")}
+    return (calendar.select("request_date").join(files, "request_date", "left").join(loads, "request_date", "left")
+            .withColumns(counts)
+            .select("request_date",
+                    F.concat(F.lit("landing/request_date="), F.date_format("request_date", "yyyy-MM-dd"))
+                    .alias("landing_folder"), *counts,
+                    F.when(F.col("completed_loads") > 0, "loaded").when(F.col("good_files") > 0, "landed")
+                    .when(F.col("files") > 0, "failed").otherwise("missing").alias("status")))

@@ -11,10 +11,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rankmart.functions.dates import REPORT_END, REPORT_START
 from rankmart.plans import reports as R
@@ -23,6 +25,8 @@ from rankmart.plans.ingest import ingest
 from rankmart.plans.star import Star, build_star, read_star, write_star
 from rankmart.sources.tables import RAW_TABLES, RawTables, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Options that make Spark's CSV writer quote only where needed, keep spaces and
 # write empty strings unquoted.
 CSV_OPTIONS = {
@@ -56,31 +60,37 @@ def named_reports(params: ReportParams | None = None) -> dict[str, Callable[[Sta
         "least_unique_book": lambda star: R.star_least_unique_book(star, p.least_unique_n),
         "most_weeks_in_top_3": lambda star: R.star_most_weeks_in_top_3(
             star, p.top3_year, p.top3_max_rank, p.top3_n),
-        "publishers_rank": lambda star: R.ordered_publishers_rank(R.star_publishers_rank(
-            star, p.ranking_start, p.ranking_end, k=p.ranking_top)),
-        "teams_bought": lambda star: R.star_teams_bought(star, p.teams_year).orderBy("title"),
+        "publishers_rank": lambda star: R.star_publishers_rank(
+            star, p.ranking_start, p.ranking_end, k=p.ranking_top),
+        "teams_bought": lambda star: R.star_teams_bought(star, p.teams_year),
     }
 
 
 NAMED_REPORTS = named_reports()
 
 
-# Largest result written as a single CSV file; larger ones keep their (sorted)
-# partitions, one part file each, in row order by part number.
-SINGLE_FILE_ROWS = 1_000_000
+def report_order(name: str) -> Sequence[str | Column]:
+    """Row order of a written report; those not named here come out of a top-k in order."""
+    return {"publishers_rank": R.publishers_rank_order(), "teams_bought": ["title"]}.get(name, ())
 
 
-def csv_export(df: DataFrame, path: str) -> int:
+def csv_export(df: DataFrame, path: str, order: Sequence[str | Column] = (),
+               single_file: bool = True) -> int:
     """Write ``df`` as CSV (header, minimal quoting, row order kept); returns rows written.
 
-    A result of at most ``SINGLE_FILE_ROWS`` rows becomes one file: merging
-    partitions in order keeps a sorted result's order. A larger one is written
-    as ordered part files instead of funnelling it through one task.
+    By default the result becomes one file, sorted by ``order`` in the task
+    that writes it. With ``single_file=False`` it becomes part files, each with
+    a header, in ``order`` by part number; choose that for results too large
+    for one task.
     """
-    rows = df.count()
-    out = df.coalesce(1) if rows <= SINGLE_FILE_ROWS else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return rows
+    if single_file:
+        out = df.repartition(1).sortWithinPartitions(*order) if order else df.coalesce(1)
+    else:
+        out = df.orderBy(*order) if order else df
+    written = Observation()
+    (out.observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    return written.get["rows"]
 
 
 def run_reports(star: Star, warehouse: Warehouse,
@@ -90,8 +100,9 @@ def run_reports(star: Star, warehouse: Warehouse,
 
     def one(name: str, build: Callable[[Star], DataFrame]) -> tuple[str, str, int]:
         try:
-            return name, "ok", csv_export(build(star), warehouse.report_path(name))
+            return name, "ok", csv_export(build(star), warehouse.report_path(name), report_order(name))
         except Exception:  # a failing report is recorded and the others still run
+            log.exception("report %s failed", name)
             return name, "failed", 0
 
     chosen = reports or NAMED_REPORTS

@@ -14,12 +14,15 @@ rows AS (
 ),
 checked AS (
     SELECT r.* FROM rows r
-    WHERE EXISTS (SELECT 1 FROM rows p WHERE p.list_id = r.list_id
-                                         AND p.week = r.week - INTERVAL 7 DAY)
+    WHERE EXISTS (SELECT 1 FROM traced p WHERE p.list_id = r.list_id
+                                           AND p.week = r.week - INTERVAL 7 DAY)
+      -- The title was not listed a week before, or its rank then is known.
+      AND (SELECT COUNT(*) = 0 OR COUNT(p.rank) > 0 FROM traced p
+           WHERE p.list_id = r.list_id AND p.title = r.title AND p.week = r.week - INTERVAL 7 DAY)
 )
 SELECT c.list_id, c.week::DATE AS week, COUNT(*)::BIGINT AS checked,
        SUM(CASE WHEN c.rank_last_week <> COALESCE(
-               (SELECT MIN(p.rank) FROM rows p
+               (SELECT MIN(p.rank) FROM traced p
                 WHERE p.list_id = c.list_id AND p.title = c.title
                   AND p.week = c.week - INTERVAL 7 DAY), 0) THEN 1 ELSE 0 END)::BIGINT AS mismatches
 FROM checked c

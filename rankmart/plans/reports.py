@@ -14,13 +14,15 @@ never gathers its rows in one task before they are combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmart.functions.dates import parse_day
 from rankmart.functions.scoring import TEAM_BY_RANK, rank_points, team_label
 from rankmart.operators.joins import join_checked
 from rankmart.operators.ranking import earliest_per_group, rank_within, top_k
+from rankmart.plans.trace import list_weeks
+from rankmart.sources.tables import RawTables
 
 # Default parameters of the four named reports.
 LEAST_UNIQUE_N = 3
@@ -147,18 +149,18 @@ def prior_claim_flags(chart: DataFrame, year: int = TEAMS_YEAR,
                          F.when(F.coalesce(earlier, F.lit(False)), 1).otherwise(0).cast("int").alias("flag"))
 
 
-def approx_distinct_books_per_list(chart: DataFrame, rsd: float = 0.01,
+def approx_distinct_books_per_list(chart: DataFrame, precision: int = 14,
                                    book: str = "title") -> DataFrame:
-    """HyperLogLog++ estimate of distinct books per list (relative std. error ``rsd``)."""
+    """HyperLogLog estimate of distinct books per list (``2**precision`` buckets)."""
     return (chart.groupBy("list_id")
-            .agg(F.approx_count_distinct(book, rsd).cast("double").alias("estimated_distinct_books")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(book, precision)).cast("double").alias("estimated_distinct_books")))
 
 
-def approx_distinct_titles_per_quarter(chart: DataFrame, rsd: float = 0.01,
+def approx_distinct_titles_per_quarter(chart: DataFrame, precision: int = 14,
                                        book: str = "title") -> DataFrame:
-    """HyperLogLog++ estimate of distinct books charting in each quarter."""
+    """HyperLogLog estimate of distinct books charting in each quarter."""
     return (chart.groupBy("year", "quarter")
-            .agg(F.approx_count_distinct(book, rsd).cast("double").alias("estimated_titles")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(book, precision)).cast("double").alias("estimated_titles")))
 
 
 def list_week_number_ones(traced: DataFrame) -> DataFrame:
@@ -168,13 +170,17 @@ def list_week_number_ones(traced: DataFrame) -> DataFrame:
             .select("list_id", "week", "title").distinct())
 
 
-def weekly_list_sizes(traced: DataFrame) -> DataFrame:
-    """Per list and week: entry rows, distinct titles and loads, to spot short or doubled lists."""
-    rows = traced.filter(F.col("week").isNotNull() & F.col("list_id").isNotNull())
-    return (rows.groupBy("list_id", "week")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("entries"),
-                 F.countDistinct("title").cast("bigint").alias("titles"),
-                 F.countDistinct("load_id").cast("bigint").alias("loads")))
+def weekly_list_sizes(raw: RawTables) -> DataFrame:
+    """Per list and week: entry rows, distinct titles and loads, to spot short or doubled lists.
+
+    A list that arrived without any book is there with no entries.
+    """
+    weeks = list_weeks(raw, how="inner").filter("week IS NOT NULL AND list_id IS NOT NULL")
+    entries = raw.entries.select("title", F.col("parent_id").alias("list_row_id"), F.lit(1).alias("_rm_entry"))
+    counted = (weeks.join(entries, "list_row_id", "left").groupBy("list_id", "week")
+               .agg(F.count("_rm_entry").alias("entries"), F.countDistinct("title").alias("titles")))
+    loads = weeks.groupBy("list_id", "week").agg(F.countDistinct("list_load_id").alias("loads"))
+    return counted.join(loads, ["list_id", "week"])
 
 
 def first_week_per_title(traced: DataFrame) -> DataFrame:
@@ -226,7 +232,11 @@ def star_teams_bought(star, year: int = TEAMS_YEAR, teams: dict[int, str] | None
     return _with_titles(bought, star).select("title", "bought_by")
 
 
-def ordered_publishers_rank(df: DataFrame) -> DataFrame:
+def publishers_rank_order() -> list[str | Column]:
     """The ranking's presentation order: by quarter, then rank, then name."""
-    return df.orderBy("year", "quarter", "publishers_rank", F.col("publisher_name").asc_nulls_last())
+    return ["year", "quarter", "publishers_rank", F.col("publisher_name").asc_nulls_last()]
 
+
+def ordered_publishers_rank(df: DataFrame) -> DataFrame:
+    """The ranking in its presentation order."""
+    return df.orderBy(*publishers_rank_order())

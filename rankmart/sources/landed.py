@@ -18,8 +18,6 @@ from rankmart.functions.responses import (BOOK_FIELDS, INTEGER_FIELDS, as_intege
                                           reject_reason, shape_schema)
 from rankmart.operators.dedupe import drop_copies
 
-# Digits of the per-file load id suffix.
-LOAD_ID_DIGITS = 9
 # Hex characters kept of each SHA-256 lineage id (128 bits).
 ROW_ID_HEX = 32
 
@@ -43,11 +41,14 @@ def landed_for_calendar(landed: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def file_load_id(received_at: str | Column = "received_at",
                  source_path: str | Column = "source_path") -> Column:
-    """``<unix seconds of arrival>.<digits from the path>``: one stable load id per file."""
+    """``<unix seconds of arrival>.<digits from the path>``: one stable load id per file.
+
+    The digits are 120 bits of the path's SHA-256, so that no two files ever share an id.
+    """
     path = F.col(source_path) if isinstance(source_path, str) else source_path
-    digits = F.pmod(F.xxhash64(path), F.lit(10 ** LOAD_ID_DIGITS))
-    return F.concat(seconds_since_epoch(received_at).cast("string"), F.lit("."),
-                    F.lpad(digits.cast("string"), LOAD_ID_DIGITS, "0"))
+    digest = F.sha2(path, 256)
+    digits = [F.lpad(F.conv(F.substring(digest, at, 15), 16, 10), 19, "0") for at in (1, 16)]
+    return F.concat(seconds_since_epoch(received_at).cast("string"), F.lit("."), *digits)
 
 
 def with_reason(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import re
 
 from rankmart import jobs
 from rankmart.operators import dedupe, joins
@@ -22,7 +23,8 @@ def test_fact_lookups_without_broadcast(spark, small, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = S.best_sellers_facts(raw, star.authors, star.publishers, star.books)
-        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+        plan = shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert all(re.search(rf"SortMergeJoin \[{key}#", plan) for key in ("title", "author", "publisher"))
         assert _bag(shuffled) == broadcast
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -49,7 +51,7 @@ def test_hot_keys_are_spread_and_rows_kept(spark, small, monkeypatch):
     star = S.build_star(spark, raw)
     broadcast = _bag(star.facts)
     monkeypatch.setattr(S, "MAX_BROADCAST_DIMENSION_ROWS", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.01)
     monkeypatch.setattr(skew, "SPREAD_WAYS", 4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -98,13 +98,17 @@ def test_csv_export_round_trip(spark, small):
 
 
 def test_adhoc_sql_matches_brute_force(spark, small):
-    got = {(r.published_date, r.list_id): (r.entries, r.titles)
-           for r in jobs.adhoc_sql_report(spark, small).collect()}
+    got = {tuple(row) for row in jobs.adhoc_sql_report(spark, small).collect()}
     con = duckdb.connect()
-    for t in ("snapshots", "lists", "entries"):
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small}/{t}.parquet')")
-    want = {(r[0], r[1]): (r[2], r[3]) for r in con.sql(jobs.WEEKLY_LIST_SIZES_SQL).fetchall()}
-    assert got == want
+    want = con.sql(f"""
+        SELECT e.publisher, d.display_name, COUNT(*), COUNT(DISTINCT e.title)
+        FROM '{small}/entries.parquet' e
+        JOIN '{small}/lists.parquet' l ON e.parent_id = l.row_id
+        JOIN (SELECT DISTINCT list_id, list_name, display_name, updated
+              FROM '{small}/lists.parquet') d ON l.list_id = d.list_id
+        WHERE e.publisher IS NOT NULL
+        GROUP BY ALL""").fetchall()
+    assert got == set(want)
 
 
 def test_inferred_schema_round_trip(spark, small):
