@@ -9,8 +9,8 @@ chance collisions estimates the similarity, which drops unlikely pairs; the
 others are compared on their whole sets.
 
 A band key shared by many classes never makes all their pairs. First each
-class is compared with the smallest one of the bucket; then only classes that
-are still in another component than that one are compared with the rest.
+class is compared with one hub of its buckets, in two rounds; then only classes
+that are still in another component than the hub are compared with the rest.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from rankmart.llm.graph import connected_components, stored
 WORDS = 5           # words of a shingle
 PERCENT = 80        # least similarity of linked documents
 BANDS, ROWS = 32, 5  # a pair at 80 % is missed with a probability of 3 in a million
+FIRST_BANDS = 4     # bands of the first round of comparisons
 BITS = 2            # low bits kept of each minimum
 REMEMBERED_WORDS = 500_000
 
@@ -155,27 +156,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                     .join(classes.alias("c"), F.expr("p.set_key = c.set_key AND p.doc_id = c.id"))
                     .select("id", "bands", "packed").dropDuplicates(["id"]), "minhash")
 
-    members = firsts.select("id", F.explode("bands").alias("band"))
-    buckets = stored(members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n"))
-                     .filter("n > 1").drop("n"), "minhash")
-    shared = stored(members.join(buckets, "band"), "minhash")
-    tested = stored(_estimate(shared.filter("id <> hub").selectExpr("id AS a", "hub AS b").distinct(),
-                              firsts, percent), "minhash")
-    links = stored(_confirm(tested, docs, words, percent), "minhash")
-    components = stored(connected_components(links), "minhash")
-
-    # Members that are not yet connected with their bucket's hub meet all the others.
-    placed = (shared.join(components, "id", "left")
-              .select("band", "id", "hub", F.coalesce("component", "id").alias("component")))
-    hubs = components.selectExpr("id AS hub", "component AS hub_component")
-    placed = (placed.join(hubs, "hub", "left")
-              .withColumn("apart", F.expr("component <> coalesce(hub_component, hub)")))
-    split = placed.filter("apart").select("band").distinct()
-    open_buckets = stored(placed.join(split, "band", "left_semi").join(firsts.select("id", "packed"), "id"), "minhash")
-    left, right = open_buckets.filter("apart").alias("l"), open_buckets.filter("id <> hub").alias("r")
-    more = (left.join(right, F.expr("l.band = r.band AND l.component <> r.component AND (NOT r.apart OR l.id < r.id)")
-                      & estimated_near("l.packed", "r.packed", percent))
-            .selectExpr("greatest(l.id, r.id) AS a", "least(l.id, r.id) AS b").distinct())
+    # A few bands connect most copies; after that, all bands only see what is still apart.
+    links, components = None, None
+    for bands in (FIRST_BANDS, BANDS):
+        placed = _in_buckets(firsts, components, bands)
+        pairs = placed.filter("apart").groupBy("id").agg(F.min("hub")).toDF("a", "b")
+        new = _confirm(stored(_estimate(pairs, firsts, percent), "minhash"), docs, words, percent)
+        links = stored(new if links is None else links.unionByName(new), "minhash")
+        components = stored(connected_components(links), "minhash")
+
+    # Members that still are apart from their bucket's hub meet all the others, in the first bucket that both share.
+    placed = stored(_in_buckets(firsts, components, BANDS).join(firsts, "id"), "minhash")
+    first_shared = F.expr("array_position(zip_with(l.bands, r.bands, (x, y) -> x = y), true) = l.place + 1")
+    more = (placed.filter("apart").alias("l").join(
+        placed.alias("r"), F.expr("l.band = r.band AND l.component <> r.component AND (NOT r.apart OR l.id < r.id)")
+        & estimated_near("l.packed", "r.packed", percent) & first_shared)
+        .selectExpr("l.id AS a", "r.id AS b"))
     more = stored(_confirm(stored(more, "minhash"), docs, words, percent), "minhash")
     if not more.isEmpty():
         components = stored(connected_components(links.unionByName(more)), "minhash")
@@ -187,6 +183,21 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                     F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept")))
 
 
+def _in_buckets(firsts: DataFrame, components: DataFrame | None, bands: int) -> DataFrame:
+    """Members of the buckets that hold several components.
+
+    The hub is a member of the bucket's smallest component; ``apart`` marks
+    members of the others.
+    """
+    named = firsts.withColumn("component", F.col("id")) if components is None else (
+        firsts.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    members = named.select("id", "component", F.posexplode(F.slice("bands", 1, bands)).alias("place", "band"))
+    buckets = (members.groupBy("band").agg(F.min(F.struct("component", "id")).alias("hub"), F.max("component").alias("last"))
+               .filter("hub.component < last").selectExpr("band", "hub.id AS hub", "hub.component AS hub_component"))
+    return (members.join(stored(buckets, "minhash"), "band")
+            .withColumn("apart", F.expr("component <> hub_component")).drop("hub_component"))
+
+
 def _estimate(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose packed signatures agree often enough."""
     packed = firsts.select("id", "packed")
