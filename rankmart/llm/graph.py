@@ -25,22 +25,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` holds pairs ``(a, b)`` of integers in any order. Each round first
     ties a node's larger neighbours to its smallest one, then its smaller
-    neighbours (large star and small star), until nothing changes. That takes
-    a number of rounds that grows with the logarithm of the longest chain.
+    neighbours (large star and small star), until every node is either a root or
+    tied to a root alone. That takes a number of rounds that grows with the
+    logarithm of the longest chain.
     """
     pairs = stored(links.filter("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
                    .distinct(), "links")
-    state = None
     while True:
         both = pairs.unionByName(pairs.selectExpr("other AS node", "node AS other"))
-        least = stored(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")), "links")
-        pairs = stored(both.join(least, "node").filter("other > node")
+        nodes = stored(both.groupBy("node").agg(F.expr("least(min(other), node) AS least"),
+                                                F.expr("count_if(other < node) AS smaller"),
+                                                F.expr("count_if(other > node) AS larger")), "links")
+        if not nodes.agg(F.expr("bool_or(smaller > 1 OR smaller = 1 AND larger > 0)")).first()[0]:
+            return nodes.selectExpr("node AS id", "least AS component")
+        pairs = stored(both.join(nodes, "node").filter("other > node")
                        .selectExpr("other AS node", "least AS other").distinct(), "links")
         least = stored(pairs.groupBy("node").agg(F.min("other").alias("least")), "links")
         pairs = stored(pairs.join(least, "node")
                        .selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct(), "links")
-        before, state = state, pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
-        if state == before or state[0] == 0:
-            break
-    roots = pairs.selectExpr("other AS id", "other AS component").distinct()
-    return pairs.selectExpr("node AS id", "other AS component").unionByName(roots)

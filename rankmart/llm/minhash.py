@@ -157,13 +157,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                     .select("id", "bands", "packed").dropDuplicates(["id"]), "minhash")
 
     # A few bands connect most copies; after that, all bands only see what is still apart.
-    links, components = None, None
+    components = None
     for bands in (FIRST_BANDS, BANDS):
         placed = _in_buckets(firsts, components, bands)
         pairs = placed.filter("apart").groupBy("id").agg(F.min("hub")).toDF("a", "b")
         new = _confirm(stored(_estimate(pairs, firsts, percent), "minhash"), docs, words, percent)
-        links = stored(new if links is None else links.unionByName(new), "minhash")
-        components = stored(connected_components(links), "minhash")
+        components = connected_components(_with_known(new, components))
 
     # Members that still are apart from their bucket's hub meet all the others, in the first bucket that both share.
     placed = stored(_in_buckets(firsts, components, BANDS).join(firsts, "id"), "minhash")
@@ -174,7 +173,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .selectExpr("l.id AS a", "r.id AS b"))
     more = stored(_confirm(stored(more, "minhash"), docs, words, percent), "minhash")
     if not more.isEmpty():
-        components = stored(connected_components(links.unionByName(more)), "minhash")
+        components = connected_components(_with_known(more, components))
 
     named = stored(classes.join(components, "id", "left")
                    .select("set_key", F.coalesce("component", "id").alias("component_id")), "minhash")
@@ -183,6 +182,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                     F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept")))
 
 
+def _with_known(links: DataFrame, components: DataFrame | None) -> DataFrame:
+    """New links beside those from every id to its component so far."""
+    return links if components is None else links.unionByName(components.toDF("a", "b"))
+
+
 def _in_buckets(firsts: DataFrame, components: DataFrame | None, bands: int) -> DataFrame:
     """Members of the buckets that hold several components.
 
