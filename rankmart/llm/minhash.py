@@ -9,8 +9,9 @@ chance collisions estimates the similarity, which drops unlikely pairs; the
 others are compared on their whole sets.
 
 A band key shared by many classes never makes all their pairs. First each
-class is compared with one hub of its buckets, in two rounds; then only classes
-that are still in another component than the hub are compared with the rest.
+class is compared with one hub of its buckets, in two rounds. Classes that are
+still in another component than the hub then meet only those that differ from
+the hub in the same places.
 """
 
 from __future__ import annotations
@@ -164,14 +165,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         new = _confirm(stored(_estimate(pairs, firsts, percent), "minhash"), docs, words, percent)
         components = connected_components(_with_known(new, components))
 
-    # Members that still are apart from their bucket's hub meet all the others, in the first bucket that both share.
-    placed = stored(_in_buckets(firsts, components, BANDS).join(firsts, "id"), "minhash")
-    first_shared = F.expr("array_position(zip_with(l.bands, r.bands, (x, y) -> x = y), true) = l.place + 1")
-    more = (placed.filter("apart").alias("l").join(
-        placed.alias("r"), F.expr("l.band = r.band AND l.component <> r.component AND (NOT r.apart OR l.id < r.id)")
-        & estimated_near("l.packed", "r.packed", percent) & first_shared)
-        .selectExpr("l.id AS a", "r.id AS b"))
-    more = stored(_confirm(stored(more, "minhash"), docs, words, percent), "minhash")
+    # Members that still are apart from their bucket's hub meet those they may be linked with.
+    placed = stored(_in_buckets(firsts, components, BANDS)
+                    .selectExpr("id", "component", "hub_component AS pivot", "apart").distinct(), "minhash")
+    sets = _sets_of(placed.select("id").unionByName(placed.selectExpr("pivot AS id")), docs, words)
+    pairs = stored(_by_differences(placed, sets, firsts, percent), "minhash")
+    more = stored(_similar(pairs, sets, percent), "minhash")
     if not more.isEmpty():
         components = connected_components(_with_known(more, components))
 
@@ -199,7 +198,7 @@ def _in_buckets(firsts: DataFrame, components: DataFrame | None, bands: int) ->
     buckets = (members.groupBy("band").agg(F.min(F.struct("component", "id")).alias("hub"), F.max("component").alias("last"))
                .filter("hub.component < last").selectExpr("band", "hub.id AS hub", "hub.component AS hub_component"))
     return (members.join(stored(buckets, "minhash"), "band")
-            .withColumn("apart", F.expr("component <> hub_component")).drop("hub_component"))
+            .withColumn("apart", F.expr("component <> hub_component")))
 
 
 def _estimate(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
@@ -210,11 +209,51 @@ def _estimate(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
             .filter(estimated_near("packed_a", "packed_b", percent)).select("a", "b"))
 
 
+def _by_differences(placed: DataFrame, sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of different components that may be similar enough.
+
+    Copies of one text share most shingles, also where they are not similar
+    enough, so members are compared by what they add to, or lack of, their
+    pivot's set. A set of n shingles with d differences and one of m with e are
+    linked when at least ``(d + e - k * (n + m)) / 2`` differences are common, k being
+    ``(100 - percent) / (100 + percent)``. That is above 0 when one of them is not
+    linked with the pivot. Then one common difference must lie among the first
+    ones of both, in any order that holds for all; what members add is rarely
+    common and comes first.
+    """
+    k = (100 - percent) / (100 + percent)
+    differences = (placed.filter("id <> pivot").join(sets.toDF("id", "own"), "id")
+                   .join(sets.toDF("pivot", "base"), "pivot")
+                   .selectExpr("id", "component", "pivot", "apart", "size(own) AS n", "size(base) AS base_n",
+                               "concat(array_except(own, base), array_except(base, own)) AS differences")
+                   .withColumn("d", F.size("differences")))
+    least = f"greatest(1, CAST(ceil((d - {k}D * n + IF(apart, -{k}D, {k}D) * base_n) / 2 - 1e-6D) AS INT))"
+    members = stored(differences.withColumn("first", F.expr(f"slice(differences, 1, greatest(0, d - {least} + 1))"))
+                     .drop("differences").join(firsts.select("id", "packed"), "id"), "minhash")
+    keyed = stored(members.select("*", F.posexplode("first").alias("at", "difference")).drop("first"), "minhash")
+    common = f"(l.d + r.d - {k}D * (l.n + r.n)) / 2 - 1e-6D"
+    pairs = keyed.filter("apart").alias("l").join(
+        keyed.alias("r"), F.expr("l.pivot = r.pivot AND l.difference = r.difference AND l.component <> r.component "
+                                 "AND (NOT r.apart OR l.id < r.id) "
+                                 f"AND l.at + {common} <= l.d AND r.at + {common} <= r.d")
+        & estimated_near("l.packed", "r.packed", percent)).selectExpr("l.id AS a", "r.id AS b")
+    with_pivot = members.filter(f"apart AND d <= {k}D * (n + base_n) + 1e-6D").selectExpr("id AS a", "pivot AS b")
+    return pairs.unionByName(with_pivot).distinct()
+
+
+def _sets_of(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``(id, shingles)`` of the documents with these ids."""
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS id", "text").join(stored(ids.distinct(), "minhash"), "id", "left_semi")
+    return stored(_whole_sets(texts, words), "minhash")
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
-    ids = pairs.selectExpr("a AS id").unionByName(pairs.selectExpr("b AS id")).distinct()
-    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS id", "text").join(stored(ids, "minhash"), "id", "left_semi")
-    sets = stored(_whole_sets(texts, words), "minhash")
+    ids = pairs.selectExpr("a AS id").unionByName(pairs.selectExpr("b AS id"))
+    return _similar(pairs, _sets_of(ids, docs, words), percent)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
             .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))))
     return (both.filter(f"100 * common >= {percent} * (size(set_a) + size(set_b) - common)").select("a", "b"))

@@ -142,6 +142,12 @@ def test_near_duplicates_match_brute_force(spark, docs, empty):
         for _ in range(8):  # copies of copies, so that links form chains
             words[random.integers(0, 60)] = f"x{random.integers(0, 4000)}"
             texts.append(" ".join(words))
+    base = [f"w{random.integers(0, 4000)}" for _ in range(90)]
+    for _ in range(120):  # one page with many edits: most copies are near the limit, on both sides of it
+        words = list(base)
+        for at in random.integers(0, 90, random.integers(2, 16)):
+            words[at] = f"x{random.integers(0, 9)}"
+        texts.append(" ".join(words))
     sets = [set(minhash.shingle_set(text, 2).tolist()) for text in texts]
     low = list(range(len(texts)))
     for _ in range(12):
