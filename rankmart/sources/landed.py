@@ -31,12 +31,13 @@ def landed_for_calendar(landed: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct landed files whose request date is a calendar date, all columns unchanged.
 
     ``calendar`` is generated from its bounds (one row per week), so it is
-    broadcast.
+    broadcast. Its first and last date are filtered in the scan, and copies are
+    looked for among the remaining files only.
     """
+    first, last = calendar.agg(F.min("request_date"), F.max("request_date")).first()
     dates = F.broadcast(calendar.select(F.col("request_date").alias("_rm_day")))
-    files = unique_files(landed)
-    return (files.join(dates, F.col("request_date") == F.col("_rm_day"), "left_semi")
-            .select(*files.columns))
+    within = landed.filter(F.col("request_date").between(F.lit(first), F.lit(last)))
+    return unique_files(within.join(dates, F.col("request_date") == F.col("_rm_day"), "left_semi"))
 
 
 def file_load_id(received_at: str | Column = "received_at",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from rankmart import jobs
 from rankmart.plans import reports as R
 from rankmart.plans import star as S
 from rankmart.plans.trace import chart_rows
@@ -49,3 +50,12 @@ def test_year_reports_prune_fact_partitions(spark, small):
     df = R.star_most_weeks_in_top_3(star)
     df.collect()
     assert "dynamicpruning" in _plan(df).lower()
+
+
+def test_calendar_filter_reaches_the_landing_scan(spark, small):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(jobs.landed_for_calendar(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(request_date,2021-01-01)" in plan
