@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 8          # template words of a window
 STRIDE = 4          # every so many words of a document a window starts
-BROADCAST_ROWS = 2_000_000  # benchmark windows (24 bytes each) sent to every executor at most
+BROADCAST_ROWS = 2_000_000  # benchmark windows (40 bytes each) sent to every executor at most
 
 UNITS = "kg|g|mg|lb|lbs|oz|km|m|cm|mm|mi|miles?|feet|ft|inch(?:es)?|l|ml|litres?|liters?|s|sec|min|minutes?|h|hours?|days?|weeks?|years?|dollars?|euros?|cents?|percent|%"
 
@@ -42,61 +42,123 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _windows(template: Column, stride: int) -> Column:
-    """Start and hash of each window; null if the template is shorter."""
-    def cut(found: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(found) - WINDOW, F.lit(stride))
-        return F.when(F.size(found) >= WINDOW, F.transform(starts, lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice(found, at + 1, WINDOW)).alias("hash"))))
+def _starts(found: Column, length: Column) -> Column:
+    """Where windows of this length start; a shorter text is one window."""
+    return F.sequence(F.lit(0), F.greatest(F.size(found) - length, F.lit(0)))
 
-    return _once(template, cut)
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """``(family, item_at, length, exact, hash)`` of all windows of the items.
+
+    Windows with more slots than words are ``exact``: their hash is that of the
+    words themselves, as lists of numbers would match each other. A capital at
+    the start of an item may look like a name inside a document's sentence, so
+    the first window has a second hash for that.
+    """
+    length = F.least(F.size("template"), F.lit(WINDOW))
+    cut = items.select("family", "asked", "template", length.alias("length"),
+                       F.explode(_starts(F.col("template"), length)).alias("item_at"))
+    part = F.slice("template", F.col("item_at") + 1, F.col("length"))
+    exact = F.size(F.filter(part, lambda word: word.like("<%>"))) > F.expr("length DIV 2")
+    said = F.transform(F.slice("asked", F.col("item_at") + 1, F.col("length")), F.lower)
+    named = F.concat(F.array(F.lit("<name>")), F.slice("template", 2, F.col("length") - 1))
+    hashes = F.when(exact, F.array(F.xxhash64(said))).when(
+        (F.col("item_at") == 0) & F.col("asked")[0].rlike(r"^\p{Lu}"), F.array(F.xxhash64(part), F.xxhash64(named))
+    ).otherwise(F.array(F.xxhash64(part)))
+    return cut.select("family", "item_at", "length", exact.alias("exact"), F.explode(hashes).alias("hash")).distinct()
+
+
+def _document_windows(text: Column, forms: list[tuple[int, bool]]) -> Column:
+    """Start and hash of the windows of each form ``(length, exact)``, one at every ``STRIDE`` words."""
+    def cut(found: Column, length: int) -> Column:
+        return F.transform(F.filter(_starts(found, F.lit(length)), lambda at: at % STRIDE == 0), lambda at: F.struct(
+            at.alias("at"), F.xxhash64(F.slice(found, at + 1, length)).alias("hash")))
+
+    def kind(found: Column, exact: bool) -> list[Column]:
+        lengths = [length for length, own in forms if own == exact]
+        return [_once(found, lambda once: F.concat(*[cut(once, length) for length in lengths]))] if lengths else []
+
+    return F.concat(*kind(templates(text), False), *kind(words(F.lower(text)), True))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it repeats.
 
     Columns: doc_id, item_id, ``matched_windows``, and ``changed_slots``, the
-    number of slots filled with other values than the item's. Any shared run of
-    ``WINDOW + STRIDE - 1`` template words is found, and none shorter than
-    ``WINDOW``; of items with equal templates the smallest item_id is reported.
-    Null texts, and items shorter than a window, match nothing. Windows with
-    more slots than words are left out, as lists of numbers would match each
-    other.
+    number of slots filled with other values than the item's where most windows
+    match. Any shared run of ``WINDOW + STRIDE - 1`` template words is found;
+    items shorter than a window match nothing. Of items with equal templates the one with the
+    smallest item_id is reported. Texts
+    that are null or have no words match nothing.
     """
-    items = (benchmark.filter("text IS NOT NULL").withColumn("template", templates(F.col("text")))
-             .groupBy("template").agg(F.min(F.struct("item_id", "text")).alias("first"))
-             .select("first.item_id", "first.text", "template"))
-    known = (items.select("item_id", "template",
-                          F.inline(_windows(F.col("template"), 1)))
-             .filter(f"size(filter(slice(template, at + 1, {WINDOW}), word -> word LIKE '<%>')) <= {WINDOW // 2}")
-             .selectExpr("item_id", "at AS item_at", "hash"))
+    items = (benchmark.select("item_id", words(F.col("text")).alias("asked"), templates(F.col("text")).alias("template"))
+             .filter(F.size("template") >= WINDOW)
+             .groupBy("template").agg(F.min(F.struct("item_id", "asked")).alias("first"))
+             .select("first.item_id", "first.asked", "template", F.xxhash64("template").alias("family")))
+    known = _item_windows(items)
+    forms = [(row.length, row.exact) for row in known.groupBy("length", "exact").count().collect()]
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
-    found = (docs.select("doc_id", F.inline(_windows(templates(F.col("text")), STRIDE))).join(known, "hash")
-             .groupBy("doc_id", "item_id")
-             .agg(F.countDistinct("item_at").alias("matched_windows"),
-                  F.min(F.struct("at", "item_at")).alias("start")))
-    return _same_question(found, docs, items)
-
-
-def _same_question(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Keep matches whose slots can be explained by replacing each value by one other value."""
-    def slots(row: Column) -> Column:
-        filled = F.transform(F.sequence(F.lit(0), F.size(row.asked) - 1), lambda i: F.struct(
-            F.get(row.asked, i).alias("asked"), F.get(row.said, i + row.shift).alias("said"),
-            F.get(row.item_template, i).alias("kind"), F.get(row.template, i + row.shift).alias("other")))
-        return F.filter(filled, lambda slot: slot.kind.like("<%>") & (slot.kind == slot.other))
-
-    def judge(found_slots: Column) -> Column:
-        pairs = F.array_distinct(F.transform(found_slots, lambda s: F.struct(s.asked, s.said)))
-        values = F.array_distinct(F.transform(found_slots, lambda s: s.asked))
-        return F.struct((F.size(pairs) == F.size(values)).alias("same"),
-                        F.size(F.filter(found_slots, lambda s: s.asked != s.said)).alias("changed_slots"))
-
-    texts = docs.select("doc_id", "text").join(found, "doc_id").join(items.select(
-        "item_id", F.col("text").alias("item_text"), F.col("template").alias("item_template")), "item_id")
-    row = F.struct(words(F.col("text")).alias("said"), templates(F.col("text")).alias("template"),
-                   words(F.col("item_text")).alias("asked"), "item_template",
-                   F.expr("start.at - start.item_at").alias("shift"))
-    return (texts.select("doc_id", "item_id", "matched_windows", _once(_once(row, slots), judge).alias("slots"))
-            .filter("slots.same").select("doc_id", "item_id", "matched_windows", "slots.changed_slots"))
+    texts = docs.filter("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    found = (texts.select("doc_id", "text_key", F.inline(_document_windows(F.col("text"), forms or [(WINDOW, False)])))
+             .join(known.select("family", "item_at", "hash"), "hash")
+             .groupBy("doc_id", "text_key", "family", F.expr("at - item_at").alias("shift"))
+             .agg(F.collect_set("item_at").alias("places")))
+    return _same_question(found, texts, items)
+
+
+def _same_question(found: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Keep matches whose slots can be explained by replacing each value by one other value.
+
+    Each alignment of an item with a document is judged by the slots inside its
+    own matched windows, and one that can be explained is enough.
+    """
+    def pieces(row: Column) -> Column:
+        def piece(part: Column) -> Column:
+            first, size = F.array_min(part.places), F.array_max(part.places) - F.array_min(part.places) + WINDOW
+            return F.struct(part.family.alias("family"), part["shift"].alias("shift"), part.places.alias("places"),
+                            F.slice(row.said, first + part["shift"] + 1, size).alias("said"),
+                            F.slice(row.template, first + part["shift"] + 1, size).alias("other"))
+
+        return F.transform(row.parts, piece)
+
+    length, first = F.least(F.size("template"), F.lit(WINDOW)), F.array_min("places")
+
+    def covered(places: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + length - 1))))
+
+    def judge(places: Column) -> Column:
+        cells = F.transform(covered(places), lambda i: F.struct(
+            F.get("asked", i).alias("asked"), F.get("said", i - first).alias("said"),
+            F.get("template", i).alias("kind"), F.get("other", i - first).alias("other")))
+
+        def verdict(cells: Column) -> Column:
+            slots = F.filter(cells, lambda c: c.kind.like("<%>"))
+            pairs = F.array_distinct(F.transform(slots, lambda c: F.struct(c.asked, c.said)))
+            values = F.array_distinct(F.transform(slots, lambda c: c.asked))
+            alike = F.forall(cells, lambda c: (c.kind == c.other) | (F.lower(c.asked) == F.lower(c.said)))
+            return F.struct(((F.size(cells) > 0) & alike & (F.size(pairs) == F.size(values))).alias("same"),
+                            F.size(F.filter(slots, lambda c: c.asked != c.said)).alias("changed_slots"))
+
+        return _once(cells, verdict)
+
+    # Where only a part is quoted, a name or number next to it may be the document's own.
+    def is_edge(at: Column) -> Column:
+        return ((at > 0) & F.get("template", at).like("<%>")
+                | (at + length < F.size("template")) & F.get("template", at + length - 1).like("<%>"))
+
+    inner = F.filter("places", lambda at: ~is_edge(at) & (F.size(covered(F.col("places"))) < F.size("template")))
+    verdicts = F.filter(F.array(judge(F.col("places")), judge(inner)), lambda v: v.same)
+
+    parts = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("family", "shift", "places")).alias("parts"))
+    row = F.struct(words(F.col("text")).alias("said"), templates(F.col("text")).alias("template"), "parts")
+    return (texts.alias("t").join(parts.alias("p"), F.expr("t.text_key = p.text_key AND t.doc_id <=> p.doc_id"))
+            .select("t.doc_id", "t.text_key", F.inline(_once(row, pieces))).join(items, "family")
+            .select("doc_id", "text_key", "family", "shift", "item_id", "places", F.get(verdicts, F.lit(0)).alias("slots"))
+            .filter("slots IS NOT NULL")
+            .groupBy("doc_id", "text_key", "family", "shift")
+            .agg(F.min(F.struct("slots.changed_slots", "item_id", "places")).alias("best"))
+            .groupBy("doc_id", "best.item_id")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("best.places")))).cast("long").alias("matched_windows"),
+                 F.expr("min(struct(-size(best.places) AS n, best.changed_slots AS changed_slots)).changed_slots")
+                 .alias("changed_slots")))

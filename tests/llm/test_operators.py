@@ -134,6 +134,24 @@ def test_benchmark_items_with_other_values(spark, empty):
     assert decontaminate.contaminated(empty, items).count() == 0
 
 
+def _leaks(spark, items, texts):
+    """(document, item) of each leak; both are numbered from 0."""
+    found = decontaminate.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_each_alignment_is_judged_by_its_own_slots(spark):
+    item = ("In the spring our neighbour John Smith planted a long row of trees and later "
+            "the same John Smith sold all of the fruit to a baker in town")
+    quote = "In the spring our neighbour John Smith planted a long row of trees and later the same"
+    texts = [item.replace("planted", "quickly planted").replace("sold", "then sold"),
+             item.replace("the same John", "the same old John"),
+             f"{quote} Mary came by with 3 friends",
+             f"They say our neighbour Eve Miller planted a long row of beans. {item}"]
+    assert _leaks(spark, [item], texts) == {(i, 0) for i in range(4)}
+
+
 def test_near_duplicates_match_brute_force(spark, docs, empty):
     random = np.random.default_rng(5)
     texts = list(TEXTS)
