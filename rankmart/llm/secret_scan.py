@@ -29,8 +29,14 @@ PATTERNS = [
 KINDS = ["assign", "access", "hex", "token", "key"]
 
 WEB_TOKEN = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.([\w-]+)\.([\w-]*)(?![\w-])", re.ASCII)
-# Encoded keys are often broken into lines.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# Encoded keys are often broken into lines; the first one is long.
+DIGIT = "[A-Za-z0-9+/_-]"
+LONG = re.compile(rf"(?<!{DIGIT}){DIGIT}{{40,}}")
+LINES = re.compile(rf"{DIGIT}+(?:\r?\n{DIGIT}+)*")
+FENCE = "-----"         # stands before and behind a key in PEM files
+
+OPENSSH = b"openssh-key-v1\0"
+TAGS = (2, 3, 4, 5, 6, 0x30, 0x31, 0xA0, 0xA1, 0xA3)  # ASN.1 values in a key
 
 Span = tuple[str, int, int]
 
@@ -62,19 +68,80 @@ def _length(data: bytes, at: int) -> tuple[int, int] | None:
 
 def is_key(data: bytes) -> bool:
     """Whether bytes are an OpenSSH key, or an ASN.1 sequence that holds whole values only."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH):
         return True
     if data[:1] != b"\x30" or (outer := _length(data, 1)) is None or outer[1] != len(data):
         return False
     at, values = outer[0], 0
     while at < outer[1]:
         tag, inner = data[at], _length(data, at + 1)
-        if inner is None or tag not in (2, 3, 4, 5, 6, 0x30, 0x31, 0xA0, 0xA1, 0xA3):
+        if inner is None or tag not in TAGS:
             return False
         at, values = inner[1], values + 1
     return values >= 2
 
 
+def _promised(head: bytes) -> int:
+    """Size of an ASN.1 key by its first bytes; 0 if they start none."""
+    if len(head) < 8:
+        return 0
+    wide = head[1] & 127 if head[1] & 128 else 0
+    if head[0] != 0x30 or wide > 4 or head[1] == 128 or head[2 + wide] not in TAGS:
+        return 0
+    return 2 + wide + (int.from_bytes(head[2:2 + wide]) if wide else head[1])
+
+
+def _openssh_size(data: bytes) -> int:
+    """Size of an OpenSSH key by the lengths of its fields; all of ``data`` if it is cut off."""
+    at, left = len(OPENSSH), 3
+    while left and at < len(data):
+        at, left = at + 4 + int.from_bytes(data[at:at + 4]), left - 1
+    left, at = int.from_bytes(data[at:at + 4]) + 1, at + 4  # public keys, and the private part
+    while left and at < len(data):
+        at, left = at + 4 + int.from_bytes(data[at:at + 4]), left - 1
+    return min(at, len(data))
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """End of the encoded key that starts here; None if there is none.
+
+    The key's own lengths tell where it ends, as the lines behind it may look
+    like more of its digits.
+    """
+    is_hex = re.compile("30[0-9a-fA-F]{14}").match(text, start) is not None
+    if is_hex or text[start] == "M":
+        size = _promised(_decode(text[start:start + 16]))
+        count = 2 * size if is_hex else -(-4 * size // 3)
+        run = LINES.match(text, start, start + 3 * count)
+    elif text.startswith("b3BlbnNzaC1rZXktdjEA", start):
+        run = LINES.match(text, start)
+        digits = re.sub(r"\s", "", run[0].partition(FENCE)[0])
+        count = -(-4 * _openssh_size(_decode(digits[:-1] if len(digits) % 4 == 1 else digits)) // 3)
+    else:
+        return None
+    left = count
+    for line in re.finditer(r"[^\r\n]+", run[0] if run and count else ""):
+        if len(line[0]) >= left:
+            end = start + line.start() + left
+            goes_on = re.compile(DIGIT).match(text, end) and not text.startswith(FENCE, end)
+            if goes_on or not is_key(_decode(text[start:end])):
+                return None
+            return re.compile("={0,2}").match(text, end).end()
+        left -= len(line[0])
+    return None
+
+
+def _keys(text: str) -> Iterator[Span]:
+    """Encoded keys, none inside another."""
+    last = 0
+    for line in LONG.finditer(text):
+        for at in (0, *(fence.end() for fence in re.finditer(FENCE, line[0]))):
+            start = line.start() + at
+            if last <= start < line.end() and (end := _key_end(text, start)):
+                yield "key", start, end
+                last = end
+
+
 def is_token_header(text: str) -> bool:
     """Whether base64 text is the JSON header of a signed token."""
     try:
@@ -90,7 +157,7 @@ def find_secrets(text: str) -> list[Span]:
     for kind, pattern, group, least in PATTERNS:
         found += [(kind, *match.span()) for match in pattern.finditer(text) if len(match[group]) >= least]
     found += [("token", *match.span()) for match in WEB_TOKEN.finditer(text) if is_token_header(match[1])]
-    found += [("key", *match.span()) for match in ENCODED.finditer(text) if is_key(_decode(match[0]))]
+    found += _keys(text)
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 
@@ -205,6 +206,41 @@ def test_secrets(docs):
     assert {r.spans for r in secret_scan.scan_documents(docs).collect()} == {""}
 
 
+@pytest.mark.parametrize("size", [48, 138, 139, 140, 1200])
+def test_encoded_keys_in_texts(size):
+    # Zeros in the form of a key, made up for this test; no real credential.
+    body = bytes.fromhex("020100 30053003060100")
+    rest = size - len(body) - (2 if size < 130 else 3 if size < 259 else 4)
+    rest -= 2 if rest < 130 else 3 if rest < 259 else 4
+
+    def value(tag, data):
+        n = len(data)
+        return bytes([tag, *([n] if n < 128 else [129, n] if n < 256 else [130, n >> 8, n & 255])]) + data
+
+    key = value(0x30, body + value(4, bytes(rest)))
+    assert len(key) == size and secret_scan.is_key(key)
+    plain = base64.b64encode(key).decode()
+    lines = "\n".join(plain[i:i + 64] for i in range(0, len(plain), 64))
+    for before, coded, after in [("-----BEGIN PRIVATE KEY-----\n", lines, "\n-----END PRIVATE KEY-----\n"),
+                                 ("-----BEGIN PRIVATE KEY-----", plain, "-----END PRIVATE KEY-----"),
+                                 ("KEY=", plain, "\nNAME=x"), ("", plain, "\nand then some text"), ("", plain, ""),
+                                 ("see\n", key.hex(), "\nadded later"), ("x" * 50 + "\n", plain, "\n" + "x" * 50)]:
+        found = [span for span in secret_scan.find_secrets(before + coded + after) if span[0] == "key"]
+        assert found == [("key", len(before), len(before + coded))]
+    assert [s[0] for s in secret_scan.find_secrets(f"{plain}\n{plain}")] == ["key", "key"]
+    assert secret_scan.find_secrets(plain[:-8]) == []
+
+
+def test_openssh_keys_end_before_the_fence():
+    # Made up for this test; no real credential.
+    fields = [b"none", b"none", b""]
+    for rest in range(100, 103):
+        key = b"openssh-key-v1\0" + b"".join(len(f).to_bytes(4) + f for f in fields) + (1).to_bytes(4)
+        key += b"".join(len(f).to_bytes(4) + f for f in (bytes(51), bytes(rest)))
+        coded = base64.encodebytes(key).decode().strip()
+        assert secret_scan.find_secrets(f"{coded}\n-----END OPENSSH PRIVATE KEY-----") == [("key", 0, len(coded))]
+
+
 def test_packing_places_every_id_once(docs, empty, vocabulary):
     pieces = packing.pack_documents(docs, vocabulary, end_id=2).collect()
     for i, text in enumerate(TEXTS):
