@@ -87,14 +87,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: doc_id, item_id, ``matched_windows``, and ``changed_slots``, the
     number of slots filled with other values than the item's where most windows
     match. Any shared run of ``WINDOW + STRIDE - 1`` template words is found;
-    items shorter than a window match nothing. Of items with equal templates the one with the
-    smallest item_id is reported. Texts
+    items shorter than a window match nothing. Of items with equal templates the one with the fewest
+    changed slots is reported for each place, then the smallest item_id. Texts
     that are null or have no words match nothing.
     """
     items = (benchmark.select("item_id", words(F.col("text")).alias("asked"), templates(F.col("text")).alias("template"))
-             .filter(F.size("template") >= WINDOW)
-             .groupBy("template").agg(F.min(F.struct("item_id", "asked")).alias("first"))
-             .select("first.item_id", "first.asked", "template", F.xxhash64("template").alias("family")))
+             .filter(F.size("template") >= WINDOW).withColumn("family", F.xxhash64("template")))
     known = _item_windows(items)
     forms = [(row.length, row.exact) for row in known.groupBy("length", "exact").count().collect()]
     if known.count() <= BROADCAST_ROWS:

@@ -153,6 +153,12 @@ def test_each_alignment_is_judged_by_its_own_slots(spark):
     assert _leaks(spark, [item], texts) == {(i, 0) for i in range(4)}
 
 
+def test_items_with_equal_templates_are_told_apart(spark):
+    ask = "She carries home {} apples and {} pears in a basket and asks how much fruit there is"
+    items = [ask.format(3, 3), ask.format(3, 4)]
+    assert _leaks(spark, items, [*items, " ".join(items)]) == {(0, 0), (1, 1), (2, 0), (2, 1)}
+
+
 def test_near_duplicates_match_brute_force(spark, docs, empty):
     random = np.random.default_rng(5)
     texts = list(TEXTS)
