@@ -18,16 +18,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 8          # template words of a window
-STRIDE = 4          # every so many words of a document a window starts
+WINDOW = 8          # template words of a window; a shorter item is one window
 BROADCAST_ROWS = 2_000_000  # benchmark windows (40 bytes each) sent to every executor at most
 
 UNITS = "kg|g|mg|lb|lbs|oz|km|m|cm|mm|mi|miles?|feet|ft|inch(?:es)?|l|ml|litres?|liters?|s|sec|min|minutes?|h|hours?|days?|weeks?|years?|dollars?|euros?|cents?|percent|%"
 
 
 def words(text: Column) -> Column:
-    """Words of a text without the marks behind them."""
-    return F.split(text, r"[.,;:!?)\]\"'’]*\s+")
+    """Words of a text without the marks around them."""
+    between = r"""[.,;:!?)\]"'’”»]*\s+[(\["'‘“„«¿¡]*"""
+    return F.array_remove(F.split(F.concat(F.lit(" "), text, F.lit(" ")), between), "")
 
 
 def templates(text: Column) -> Column:
@@ -69,9 +69,9 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _document_windows(text: Column, forms: list[tuple[int, bool]]) -> Column:
-    """Start and hash of the windows of each form ``(length, exact)``, one at every ``STRIDE`` words."""
+    """Start and hash of the windows of each form ``(length, exact)``, one at every word."""
     def cut(found: Column, length: int) -> Column:
-        return F.transform(F.filter(_starts(found, F.lit(length)), lambda at: at % STRIDE == 0), lambda at: F.struct(
+        return F.transform(_starts(found, F.lit(length)), lambda at: F.struct(
             at.alias("at"), F.xxhash64(F.slice(found, at + 1, length)).alias("hash")))
 
     def kind(found: Column, exact: bool) -> list[Column]:
@@ -86,13 +86,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: doc_id, item_id, ``matched_windows``, and ``changed_slots``, the
     number of slots filled with other values than the item's where most windows
-    match. Any shared run of ``WINDOW + STRIDE - 1`` template words is found;
-    items shorter than a window match nothing. Of items with equal templates the one with the fewest
+    match. Any shared run of ``WINDOW`` template words is found, and any whole
+    item that is shorter. Of items with equal templates the one with the fewest
     changed slots is reported for each place, then the smallest item_id. Texts
     that are null or have no words match nothing.
     """
     items = (benchmark.select("item_id", words(F.col("text")).alias("asked"), templates(F.col("text")).alias("template"))
-             .filter(F.size("template") >= WINDOW).withColumn("family", F.xxhash64("template")))
+             .filter("size(template) > 0").withColumn("family", F.xxhash64("template")))
     known = _item_windows(items)
     forms = [(row.length, row.exact) for row in known.groupBy("length", "exact").count().collect()]
     if known.count() <= BROADCAST_ROWS:

@@ -159,6 +159,15 @@ def test_items_with_equal_templates_are_told_apart(spark):
     assert _leaks(spark, items, [*items, " ".join(items)]) == {(0, 0), (1, 1), (2, 0), (2, 1)}
 
 
+def test_short_items_are_found_at_any_place(spark):
+    items = ["What is the capital of France?", "Who wrote the first book about the moon?",
+             "Who wrote the very first book about the moon?", "Is John Smith 30?"]
+    texts = [f"{'so ' * shift}{before}{item} {ENGLISH}" for item in items for shift in range(4)
+             for before in ("", "Question: ", 'they ask "')]
+    expected = {(i, i // 12) for i in range(len(texts))}
+    assert _leaks(spark, items, [*texts, "What is the colour of France?", "Is Eve Miller 40?"]) == expected
+
+
 def test_near_duplicates_match_brute_force(spark, docs, empty):
     random = np.random.default_rng(5)
     texts = list(TEXTS)
