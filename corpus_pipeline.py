@@ -8,6 +8,7 @@ All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankmart.llm import decontaminate, language, minhash, packing, pseudonyms
 from rankmart.llm.graph import stored
@@ -22,16 +23,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    kept = minhash.near_duplicates(docs).filter("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    It is the one with the smallest doc_id. Rows count one by one, also where
+    doc_id is null or repeated.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = minhash.near_duplicates(rows.selectExpr("row_key AS doc_id", "text")).selectExpr("doc_id AS row_key", "component_id")
+    kept = stored(groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+                  .agg(F.expr("min(struct(doc_id IS NULL, doc_id, row_key)).row_key").alias("row_key")), "kept")
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
     benchmark = spark.read.parquet(f"{data_folder}/benchmark.parquet")
-    leaks = stored(decontaminate.contaminated(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    # By text, as doc_id may be null or repeated.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = stored(decontaminate.contaminated(texts, benchmark).selectExpr("doc_id AS text_key").distinct(), "leaks")
+    return docs.withColumn("text_key", F.xxhash64("text")).join(leaks, "text_key", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:

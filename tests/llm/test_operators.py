@@ -283,3 +283,15 @@ def test_pipeline_stages(spark, docs, data_dir):
     assert seen["language"] == {0, 1, 2, 6, 8, 9, 10, 11}
     assert seen["near_duplicates"] == set(range(len(TEXTS))) - {1, 11}
     assert seen["benchmark"] == seen["personal_data"] == set(range(len(TEXTS)))
+
+
+def test_rows_with_null_or_repeated_doc_id(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").filter("text IS NOT NULL").first().text
+    rows = [(None, ENGLISH), (None, GERMAN), (7, ENGLISH), (7, ENGLISH), (7, "two words"), (None, leak), (7, leak)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once = corpus_pipeline.drop_near_duplicates(spark, table, folder)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(
+        [(None, GERMAN), (7, ENGLISH), (7, "two words"), (7, leak)], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, table, folder)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[:5], key=str)
