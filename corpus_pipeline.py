@@ -16,9 +16,12 @@ from rankmart.llm.jobs import pseudonym_key, vocabulary
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without any letter go."""
+    """Set ``lang`` to the predicted language; documents without any letter go.
+
+    If no document has a language to learn from, all get ``und``.
+    """
     model = language.train(docs)
-    known = language.identify(docs.drop("lang"), model).filter(f"lang_pred <> '{language.UNKNOWN}'")
+    known = language.identify(docs.drop("lang").filter(F.col("text").rlike(r"\p{L}")), model)
     return known.withColumnRenamed("lang_pred", "lang").select(*docs.columns)
 
 

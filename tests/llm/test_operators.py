@@ -285,6 +285,12 @@ def test_pipeline_stages(spark, docs, data_dir):
     assert seen["benchmark"] == seen["personal_data"] == set(range(len(TEXTS)))
 
 
+def test_unlabelled_documents_stay(spark, docs, data_dir):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    out = corpus_pipeline.identify_language(spark, unlabelled, f"{data_dir}/sf0.001")
+    assert {(r.doc_id, r.lang) for r in out.collect()} == {(i, "und") for i in (0, 1, 2, 6, 8, 9, 10, 11)}
+
+
 def test_rows_with_null_or_repeated_doc_id(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     leak = spark.read.parquet(f"{folder}/benchmark.parquet").filter("text IS NOT NULL").first().text
