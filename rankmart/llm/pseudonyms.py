@@ -24,13 +24,25 @@ from pyspark.sql.types import DataType, StructField, StructType
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
+# Countries by the length of their bank account numbers (IBAN).
+ACCOUNTS = {15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+            22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+            26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA",
+            30: "JO KW MU", 31: "MT SC", 32: "LC"}
+_ACCOUNT = "|".join(rf"(?:{'|'.join(names.split())})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in ACCOUNTS.items())
+COUNTRY_CODE = re.compile(r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
 FOUND = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?!\w))"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))"
     r"|(?P<date>(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
     r"|(?P<phone>(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))"
-    r"|(?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?!\d))", re.ASCII)
+    # Behind a country code any grouping; a date behind the number isn't part of it.
+    r"|(?P<abroad>(?<![\w+])\+(?:1\d{10}|[2-9]\d{1,2}"
+    r"(?:(?:[ ./-](?!\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}))?\(?\d\)?){6,12})(?!\d))"
+    rf"|(?P<iban>(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9]))"
+    r"|(?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?P<space>[ -])\d{6}(?P=space)\d{5}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?!\d))", re.ASCII)
 
 
 def permute(value: int, size: int, key: bytes, kind: str, reverse: bool = False) -> int:
@@ -54,6 +66,11 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _account_check(country: str, body: str) -> str:
+    """The two check digits of a bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{body}{country}00')) % 97:02}"
+
+
 def _refill(shape: str, digits: str) -> str:
     """``shape`` with its digits replaced in order."""
     left = iter(digits)
@@ -88,11 +105,23 @@ def pseudonym(kind: str, value: str, key: bytes, reverse: bool = False) -> str |
             return None
         body = digits[0] + _mixed(digits[1:-1], [_DIGITS] * (len(digits) - 2), key, kind, reverse)
         return _refill(value, body + check_digit(body))
-    if kind == "phone":
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        body = plain[4:]
+        if plain[2:4] != _account_check(plain[:2], body):
+            return None
+        body = _mixed(body, [_DIGITS if c.isdigit() else _LOWER.upper() for c in body], key, f"{kind}:{plain[:2]}", reverse)
+        left = iter(plain[:2] + _account_check(plain[:2], body) + body)
+        return "".join(c if c == " " else next(left) for c in value)
+    if kind == "abroad" and digits[0] != "1":
+        code = COUNTRY_CODE.match(digits)[0]
+        sets = [_DIGITS[1:] if digits[len(code)] != "0" else "0", *[_DIGITS] * (len(digits) - len(code) - 1)]
+        return _refill(value, code + _mixed(digits[len(code):], sets, key, f"{kind}:{code}", reverse))
+    if kind in ("phone", "abroad"):
         # Area codes and exchanges start with 2 to 9 in assigned numbers; others stay others.
         starts = [next(a for a in ("23456789", "01") if digits[at] in a) for at in (-10, -7)]
         sets = [starts[0], _DIGITS, _DIGITS, starts[1], _DIGITS, _DIGITS, *[_DIGITS] * 4]
-        own = _mixed(digits[-10:], sets, key, kind, reverse)
+        own = _mixed(digits[-10:], sets, key, "phone", reverse)
         return _refill(value, digits[:-10] + own)
     if kind == "ip":
         parts = [int(part) for part in value.split(".")]
@@ -128,7 +157,7 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]
         new = pseudonym(match.lastgroup, match[0], key)
         if new is None:
             return match[0]
-        found.append((match.lastgroup, *match.span()))
+        found.append(("phone" if match.lastgroup == "abroad" else match.lastgroup, *match.span()))
         return new
 
     return FOUND.sub(swap, text), found
@@ -137,8 +166,9 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and a column ``personal_data`` of what was replaced.
 
-    Covered are e-mail addresses, IPv4 addresses, dates, US social security and
-    phone numbers, and payment card numbers; what fails the checks of its format
+    Covered are e-mail addresses, IPv4 addresses, dates, US social security
+    numbers, North American and international phone numbers, bank account
+    numbers (IBAN) and payment card numbers; what fails the checks of its format
     stays as it is. Spans count characters of the old text. A null text stays
     null. All other columns are kept.
     """

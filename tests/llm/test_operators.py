@@ -78,6 +78,19 @@ def test_pseudonyms_keep_format_and_can_be_undone(docs, empty):
     assert pseudonyms.replace_personal_data(empty, b"key").count() == 0
 
 
+@pytest.mark.parametrize("kind, value", [
+    # Published examples of each format, nobody's own numbers.
+    ("phone", "+49 30 1234567"), ("phone", "+33 1.23.45.67.89"), ("phone", "+34612345678"), ("phone", "+44 (0)20 7946 0958"),
+    ("phone", "+19885552485"), ("iban", "DE89 3704 0044 0532 0130 00"), ("iban", "GB29NWBK60161331926819"),
+    ("card", "3782 822463 10005")])
+def test_international_formats(kind, value):
+    text, found = pseudonyms.pseudonymise(f"so {value} 2020-02-29 BIC", b"key")
+    assert [(k, start, end) for k, start, end in found] == [(kind, 3, 3 + len(value)), ("date", 4 + len(value), 14 + len(value))]
+    new = text[3:3 + len(value)]
+    group = pseudonyms.FOUND.fullmatch(new).lastgroup
+    assert new != value and pseudonyms.pseudonym(group, new, b"key", reverse=True) == value
+
+
 def test_hilbert_neighbours_and_shards(spark, docs, empty):
     for columns, bits in ((2, 3), (3, 2)):
         cells = {r.curve: r.cell for r in hilbert.curve_cells(spark, columns, bits).collect()}
