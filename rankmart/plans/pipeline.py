@@ -164,11 +164,15 @@ def register_tables(spark: SparkSession, raw: RawTables, star: Star | None = Non
 
 
 def sql_report(spark: SparkSession, sql: str, raw: RawTables, star: Star | None = None,
-               out_path: str | None = None) -> DataFrame:
-    """Run Spark SQL over the registered tables; optionally write the result as CSV."""
+               out_path: str | None = None, single_file: bool = False) -> DataFrame:
+    """Run Spark SQL over the registered tables; optionally write the result as CSV.
+
+    A result may have any size, so by default it becomes part files, in its
+    order by part number; see ``csv_export``.
+    """
     register_tables(spark, raw, star)
     result = spark.sql(sql)
     if out_path is not None:
-        csv_export(result, out_path)
+        csv_export(result, out_path, single_file=single_file)
     return result
 
