@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.session import scratch_folder
+from rankmart.sources.tables import remove_own_folder
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -20,6 +24,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored``, whose tables are removed at the end of the block."""
+    tables = []
+
+    def store(df: DataFrame) -> DataFrame:
+        path = scratch_folder(df.sparkSession, purpose)
+        tables.append((df.sparkSession, path))
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        for spark, path in tables:
+            remove_own_folder(spark, path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` of every linked id; a component is named by its smallest id.
 

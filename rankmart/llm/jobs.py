@@ -14,8 +14,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmart.llm import (decontaminate, hilbert, huffman, language, minhash, packing, pseudonyms,
-                          rotation_codes, secret_scan, warc)
+from rankmart.llm import (decontaminate, hilbert, huffman, infill, language, minhash, packing, pseudonyms,
+                          repetition, rotation_codes, secret_scan, warc, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +92,21 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC bundles and read every record back."""
     return warc.archive(spark, _table(spark, folder, "pages"))
+
+
+def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge all documents by their counts of words and by the substrings that they repeat."""
+    return repetition.filter_repetitive(_table(spark, folder, "documents")).drop("repeats")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings along their sixteen leading directions."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange documents for filling in the middle, and digest the new and the restored texts."""
+    rearranged = infill.infill_documents(_table(spark, folder, "documents"))
+    return infill.restore_documents(rearranged).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
