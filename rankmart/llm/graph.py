@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,32 +13,35 @@ from rankmart.session import scratch_folder
 from rankmart.sources.tables import remove_own_folder
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+# Paths of the tables written in each open block of ``temporary_tables``, the innermost last.
+_blocks: ContextVar[tuple[list[tuple[SparkSession, str]], ...]] = ContextVar("blocks", default=())
+
+
+def stored(df: DataFrame, purpose: str, outlives: bool = False) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
 
     It cuts the lineage, survives lost executors, and gives a join on it an
-    exchange of its own, so that adaptive execution can split hot keys.
+    exchange of its own, so that adaptive execution can split hot keys. The
+    innermost block of ``temporary_tables`` removes it at its end; one that
+    ``outlives`` it is left to the next block outside.
     """
-    spark: SparkSession = df.sparkSession
-    path = scratch_folder(spark, purpose)
+    spark = df.sparkSession
+    path, blocks = scratch_folder(spark, purpose), _blocks.get()
+    if len(blocks) > outlives:
+        blocks[-1 - outlives].append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like ``stored``, whose tables are removed at the end of the block."""
-    tables = []
-
-    def store(df: DataFrame) -> DataFrame:
-        path = scratch_folder(df.sparkSession, purpose)
-        tables.append((df.sparkSession, path))
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables ``stored`` within this block when it ends."""
+    tables: list[tuple[SparkSession, str]] = []
+    token = _blocks.set((*_blocks.get(), tables))
     try:
-        yield store
+        yield
     finally:
+        _blocks.reset(token)
         for spark, path in tables:
             remove_own_folder(spark, path)
 
@@ -51,17 +55,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     tied to a root alone. That takes a number of rounds that grows with the
     logarithm of the longest chain.
     """
-    pairs = stored(links.filter("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-                   .distinct(), "links")
-    while True:
-        both = pairs.unionByName(pairs.selectExpr("other AS node", "node AS other"))
-        nodes = stored(both.groupBy("node").agg(F.expr("least(min(other), node) AS least"),
-                                                F.expr("count_if(other < node) AS smaller"),
-                                                F.expr("count_if(other > node) AS larger")), "links")
-        if not nodes.agg(F.expr("bool_or(smaller > 1 OR smaller = 1 AND larger > 0)")).first()[0]:
-            return nodes.selectExpr("node AS id", "least AS component")
-        pairs = stored(both.join(nodes, "node").filter("other > node")
-                       .selectExpr("other AS node", "least AS other").distinct(), "links")
-        least = stored(pairs.groupBy("node").agg(F.min("other").alias("least")), "links")
-        pairs = stored(pairs.join(least, "node")
-                       .selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct(), "links")
+    with temporary_tables():
+        pairs = stored(links.filter("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+                       .distinct(), "links")
+        while True:
+            both = pairs.unionByName(pairs.selectExpr("other AS node", "node AS other"))
+            nodes = stored(both.groupBy("node").agg(F.expr("least(min(other), node) AS least"),
+                                                    F.expr("count_if(other < node) AS smaller"),
+                                                    F.expr("count_if(other > node) AS larger")), "links")
+            if not nodes.agg(F.expr("bool_or(smaller > 1 OR smaller = 1 AND larger > 0)")).first()[0]:
+                return stored(nodes.selectExpr("node AS id", "least AS component"), "components", outlives=True)
+            pairs = stored(both.join(nodes, "node").filter("other > node")
+                           .selectExpr("other AS node", "least AS other").distinct(), "links")
+            least = stored(pairs.groupBy("node").agg(F.min("other").alias("least")), "links")
+            pairs = stored(pairs.join(least, "node")
+                           .selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct(), "links")

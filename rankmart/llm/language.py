@@ -106,13 +106,18 @@ def fit(features: np.ndarray, languages: list[str], steps: int = 400, penalty: f
 
 
 def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``(doc_id, text, lang)``, at most ``per_language`` texts of each language.
+    """Learn from ``(text, lang)``, at most ``per_language`` different texts of each language.
 
-    They are chosen by a hash of doc_id. Rows without text or language are left out.
+    A hash of the text chooses them. As languages are counted first, little more
+    than the chosen texts is sorted. Rows without text or language are left out.
     """
-    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang", place.alias("place")).filter(F.col("place") <= per_language)
+    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("place"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("place").alias("size"))
+    # As a share of all hashes; twice as many as needed and some more, so that there are always enough.
+    drawn = F.expr(f"place / {2.0 ** 64} + 0.5 < ({2 * per_language} + 100) / size")
+    few = usable.join(F.broadcast(sizes), "lang").filter(drawn).groupBy("lang", "place").agg(F.first("text").alias("text"))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = few.select("lang", "text", number.alias("number")).filter(F.col("number") <= per_language)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,8 +127,7 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
                 rows.append((counts / max(counts.sum(), 1)).astype("<f4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["lang", "shares"])
 
-    texts = usable.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")  # per_language rows each
-    rows = texts.select("lang", "text").mapInArrow(describe, "lang STRING, shares BINARY").collect()
+    rows = chosen.select("lang", "text").mapInArrow(describe, "lang STRING, shares BINARY").collect()
     rows.sort()
     features = np.array([np.frombuffer(row.shares, "<f4") for row in rows]).reshape(-1, FEATURES)
     return fit(features, [row.lang for row in rows])

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankmart.llm.graph import connected_components, stored
+from rankmart.llm.graph import connected_components, stored, temporary_tables
 
 WORDS = 5           # words of a shingle
 PERCENT = 80        # least similarity of linked documents
@@ -151,34 +151,36 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links. Documents without words, and rows without a doc_id, link with
     nothing and are kept.
     """
-    prints = stored(_fingerprint(docs, words), "minhash")
-    classes = stored(prints.groupBy("set_key").agg(F.min("doc_id").alias("id")), "minhash")
-    firsts = stored(prints.filter("size(bands) > 0").alias("p")
-                    .join(classes.alias("c"), F.expr("p.set_key = c.set_key AND p.doc_id = c.id"))
-                    .select("id", "bands", "packed").dropDuplicates(["id"]), "minhash")
-
-    # A few bands connect most copies; after that, all bands only see what is still apart.
-    components = None
-    for bands in (FIRST_BANDS, BANDS):
-        placed = _in_buckets(firsts, components, bands)
-        pairs = placed.filter("apart").groupBy("id").agg(F.min("hub")).toDF("a", "b")
-        new = _confirm(stored(_estimate(pairs, firsts, percent), "minhash"), docs, words, percent)
-        components = connected_components(_with_known(new, components))
-
-    # Members that still are apart from their bucket's hub meet those they may be linked with.
-    placed = stored(_in_buckets(firsts, components, BANDS)
-                    .selectExpr("id", "component", "hub_component AS pivot", "apart").distinct(), "minhash")
-    sets = _sets_of(placed.select("id").unionByName(placed.selectExpr("pivot AS id")), docs, words)
-    pairs = stored(_by_differences(placed, sets, firsts, percent), "minhash")
-    more = stored(_similar(pairs, sets, percent), "minhash")
-    if not more.isEmpty():
-        components = connected_components(_with_known(more, components))
-
-    named = stored(classes.join(components, "id", "left")
-                   .select("set_key", F.coalesce("component", "id").alias("component_id")), "minhash")
-    return (prints.select("doc_id", "n_shingles", "set_key").join(named, "set_key")
-            .select("doc_id", "n_shingles", "component_id",
-                    F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept")))
+    with temporary_tables():
+        prints = stored(_fingerprint(docs, words), "minhash")
+        classes = stored(prints.groupBy("set_key").agg(F.min("doc_id").alias("id")), "minhash")
+        firsts = stored(prints.filter("size(bands) > 0").alias("p")
+                        .join(classes.alias("c"), F.expr("p.set_key = c.set_key AND p.doc_id = c.id"))
+                        .select("id", "bands", "packed").dropDuplicates(["id"]), "minhash")
+
+        # A few bands connect most copies; after that, all bands only see what is still apart.
+        components = None
+        for bands in (FIRST_BANDS, BANDS):
+            placed = _in_buckets(firsts, components, bands)
+            pairs = placed.filter("apart").groupBy("id").agg(F.min("hub")).toDF("a", "b")
+            new = _confirm(stored(_estimate(pairs, firsts, percent), "minhash"), docs, words, percent)
+            components = connected_components(_with_known(new, components))
+
+        # Members that still are apart from their bucket's hub meet those they may be linked with.
+        placed = stored(_in_buckets(firsts, components, BANDS)
+                        .selectExpr("id", "component", "hub_component AS pivot", "apart").distinct(), "minhash")
+        sets = _sets_of(placed.select("id").unionByName(placed.selectExpr("pivot AS id")), docs, words)
+        pairs = stored(_by_differences(placed, sets, firsts, percent), "minhash")
+        more = stored(_similar(pairs, sets, percent), "minhash")
+        if not more.isEmpty():
+            components = connected_components(_with_known(more, components))
+
+        named = stored(classes.join(components, "id", "left")
+                       .select("set_key", F.coalesce("component", "id").alias("component_id")), "minhash")
+        result = (prints.select("doc_id", "n_shingles", "set_key").join(named, "set_key")
+                  .select("doc_id", "n_shingles", "component_id",
+                          F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept")))
+        return stored(result, "near-duplicates", outlives=True)
 
 
 def _with_known(links: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -218,8 +220,8 @@ def _by_differences(placed: DataFrame, sets: DataFrame, firsts: DataFrame, perce
     linked when at least ``(d + e - k * (n + m)) / 2`` differences are common, k being
     ``(100 - percent) / (100 + percent)``. That is above 0 when one of them is not
     linked with the pivot. Then one common difference must lie among the first
-    ones of both, in any order that holds for all; what members add is rarely
-    common and comes first.
+    ones of both, in any order that holds for all; the rarest come first, so
+    that few members meet. Differences of one member alone are only counted.
     """
     k = (100 - percent) / (100 + percent)
     differences = (placed.filter("id <> pivot").join(sets.toDF("id", "own"), "id")
@@ -228,9 +230,17 @@ def _by_differences(placed: DataFrame, sets: DataFrame, firsts: DataFrame, perce
                                "concat(array_except(own, base), array_except(base, own)) AS differences")
                    .withColumn("d", F.size("differences")))
     least = f"greatest(1, CAST(ceil((d - {k}D * n + IF(apart, -{k}D, {k}D) * base_n) / 2 - 1e-6D) AS INT))"
-    members = stored(differences.withColumn("first", F.expr(f"slice(differences, 1, greatest(0, d - {least} + 1))"))
-                     .drop("differences").join(firsts.select("id", "packed"), "id"), "minhash")
-    keyed = stored(members.select("*", F.posexplode("first").alias("at", "difference")).drop("first"), "minhash")
+    members = stored(differences.withColumn("least", F.expr(least)).filter("least <= d")
+                     .join(firsts.select("id", "packed"), "id"), "minhash")
+    each = stored(members.select("id", "pivot", F.explode("differences").alias("difference")), "minhash")
+    held = stored(each.groupBy("pivot", "difference").count().filter("count > 1"), "minhash")
+    shared = (each.join(held, ["pivot", "difference"]).groupBy("id", "pivot")
+              .agg(F.sort_array(F.collect_list(F.struct("count", "difference"))).alias("shared")))
+    keyed = stored(members.drop("differences").join(shared, ["id", "pivot"])
+                   .select("*", F.posexplode("shared").alias("place", "one"))
+                   .withColumn("at", F.expr("d - size(shared) + place")).filter("at <= d - least")
+                   .select("id", "component", "pivot", "apart", "n", "d", "packed", "at",
+                           F.col("one.difference").alias("difference")), "minhash")
     common = f"(l.d + r.d - {k}D * (l.n + r.n)) / 2 - 1e-6D"
     pairs = keyed.filter("apart").alias("l").join(
         keyed.alias("r"), F.expr("l.pivot = r.pivot AND l.difference = r.difference AND l.component <> r.component "

@@ -9,6 +9,7 @@ takes a third of the time of the whole chain of normalizers.
 
 from __future__ import annotations
 
+import os
 import re
 import string
 import struct
@@ -46,8 +47,9 @@ class WordTokenizer(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        # The text of a control token inside a document is ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        # Control tokens can stand inside words; a text that may hold one is encoded whole.
+        control = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.mark = os.path.commonprefix(control).rstrip(string.ascii_letters) if control else None
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.code = np.dtype(dtype).char
@@ -77,7 +79,7 @@ class WordTokenizer(dict):
         """The ids of a whole text; null counts as empty."""
         if not text:
             return b""
-        if _SEPARATORS.search(text):
+        if _SEPARATORS.search(text) or (self.mark is not None and self.mark in text):
             return self._encode(text)
         return b"".join(map(self.__getitem__, text.split()))
 

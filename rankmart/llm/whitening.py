@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmart.llm.bidiagonal import right_singular_vectors
-from rankmart.llm.graph import temporary_tables
+from rankmart.llm.graph import stored, temporary_tables
 
 COMPONENTS = 16
 STEPS = 64              # grid steps in a unit of the entries
@@ -97,8 +97,8 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     remain. Rows count one by one, also where vec_id is null or repeated.
     """
     rows = on_grid(vectors)
-    with temporary_tables("whitening") as store:
-        distinct = store(rows.select("x").distinct())
+    with temporary_tables():
+        distinct = stored(rows.select("x").distinct(), "whitening")
         common = distinct.groupBy(F.size("x").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
         if common is None:
             return vectors.sparkSession.createDataFrame([], SCHEMA)

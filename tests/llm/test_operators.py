@@ -9,10 +9,12 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rankmart.llm import (decontaminate, hilbert, huffman, language, minhash, packing, pseudonyms, rotation_codes,
                           secret_scan, tokens, warc)
+from rankmart.llm.graph import stored
 from rankmart.session import scratch_folder
 
 ENGLISH = "the river runs past the old mill and the children watch the water turn the wheel"
@@ -40,10 +42,16 @@ def empty(spark):
 
 
 def _ids(vocabulary, text, end):
-    tokenizer = tokens.WordTokenizer(vocabulary).tokenizer
+    tokenizer = Tokenizer.from_file(vocabulary)
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "a<|endoftext|>b <|STARTOFTEXT|>", "<| end", "<|startoftext|>", "x\x1cy z"])
+def test_control_tokens_inside_texts(vocabulary, text):
+    expected = Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokens.WordTokenizer(vocabulary).ids(text), "<u4").tolist() == expected
+
+
 def test_coded_ids_round_trip(spark, docs, empty, vocabulary):
     found = {r.doc_id: r for r in huffman.round_trip(spark, docs, vocabulary, end_id=1).collect()}
     start = 0
@@ -113,6 +121,14 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in language.identify(docs, language.train(empty)).collect()} == {"und"}
 
 
+def test_training_texts_are_bounded(spark, monkeypatch):
+    rows = [(None if i % 2 else 7, f"{ENGLISH} {i if i % 3 else 0}", "en") for i in range(3000)] + [(1, GERMAN, "de")] * 50
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda features, languages: seen.extend(languages))
+    language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
+    assert sorted(seen) == ["de"] + ["en"] * 20
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").filter("lang IS NOT NULL")
     held_out = F.expr("crc32(CAST(doc_id AS STRING)) % 5 = 0")
@@ -209,6 +225,28 @@ def test_near_duplicates_match_brute_force(spark, docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_many_alike_pages_make_few_candidates(spark, monkeypatch):
+    random, counted = np.random.default_rng(8), []
+    base = [f"w{random.integers(0, 4000)}" for _ in range(300)]
+    texts = []
+    for _ in range(1200):  # of any two, few are near, though all are near the same page
+        words = list(base)
+        for at in random.integers(0, 300, random.integers(8, 25)):
+            words[at] = f"x{random.integers(0, 4000)}"
+        texts.append(" ".join(words))
+    find = minhash._by_differences
+
+    def spy(*args):
+        pairs = stored(find(*args), "pairs")
+        counted.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(minhash, "_by_differences", spy)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    minhash.near_duplicates(table).count()
+    assert counted and counted[0] < 2400
+
+
 def test_archives(spark):
     pages = [(1, "http://a", "same"), (2, None, "same"), (3, "u", None), (4, "u\nv", ""), (5, "u", "é" * 100_000), (5, "u", "é" * 100_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -298,6 +336,18 @@ def test_pipeline_stages(spark, docs, data_dir):
     assert seen["benchmark"] == seen["personal_data"] == set(range(len(TEXTS)))
 
 
+def test_stages_keep_columns_of_any_name(spark, data_dir):
+    names = ["score", "lang_pred", "personal_data", "row_key", "text_key", "Component_ID", "column_1", "own name"]
+    table = spark.createDataFrame([(i, f"{text} {i}", "en", *[f"{name} {i}" for name in names])
+                                   for i, text in enumerate([ENGLISH, GERMAN, "mail to a.b@example.org please"])],
+                                  ["doc_id", "text", "lang", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, table, f"{data_dir}/sf0.001")
+        assert out.columns == table.columns
+        assert sorted(out.select("doc_id", *[f"`{n}`" for n in names]).collect()) == sorted(
+            table.select("doc_id", *[f"`{n}`" for n in names]).collect())
+
+
 def test_unlabelled_documents_stay(spark, docs, data_dir):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     out = corpus_pipeline.identify_language(spark, unlabelled, f"{data_dir}/sf0.001")
