@@ -7,12 +7,25 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.llm import decontaminate, language, minhash, packing, pseudonyms
-from rankmart.llm.graph import stored
+from rankmart.llm.graph import stored, temporary_tables
 from rankmart.llm.jobs import pseudonym_key, vocabulary
+from rankmart.session import scratch_folder
+from rankmart.sources.tables import remove_own_folder
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with every column but ``text`` renamed by its place, so that an operator's own never clash."""
+    return docs.toDF(*[name if name == "text" else f"column_{i}" for i, name in enumerate(docs.columns)])
+
+
+def _put_back(docs: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that ``_set_aside`` renamed, some of them ``changed``."""
+    own = [name if name == "text" else f"column_{i}" for i, name in enumerate(columns)]
+    return docs.select(*[changed.get(name, F.col(own)).alias(name) for name, own in zip(columns, own)])
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
@@ -21,8 +34,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_folder: str) ->
     If no document has a language to learn from, all get ``und``.
     """
     model = language.train(docs)
-    known = language.identify(docs.drop("lang").filter(F.col("text").rlike(r"\p{L}")), model)
-    return known.withColumnRenamed("lang_pred", "lang").select(*docs.columns)
+    known = language.identify(_set_aside(docs).filter(F.col("text").rlike(r"\p{L}")), model)
+    return _put_back(known, docs.columns, lang=F.col("lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
@@ -31,11 +44,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_folder: str)
     It is the one with the smallest doc_id. Rows count one by one, also where
     doc_id is null or repeated.
     """
-    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    groups = minhash.near_duplicates(rows.selectExpr("row_key AS doc_id", "text")).selectExpr("doc_id AS row_key", "component_id")
-    kept = stored(groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id")
-                  .agg(F.expr("min(struct(doc_id IS NULL, doc_id, row_key)).row_key").alias("row_key")), "kept")
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    rows = stored(_set_aside(docs).withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    ids = rows.select("row_key", F.col(f"column_{docs.columns.index('doc_id')}").alias("doc_id"))
+    with temporary_tables():
+        groups = minhash.near_duplicates(rows.selectExpr("row_key AS doc_id", "text")).selectExpr("doc_id AS row_key", "component_id")
+        kept = groups.join(ids, "row_key").groupBy("component_id").agg(
+            F.expr("min(struct(doc_id IS NULL, doc_id, row_key)).row_key").alias("row_key"))
+        kept = stored(kept.select("row_key"), "kept", outlives=True)
+    return _put_back(rows.join(kept, "row_key", "left_semi"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
@@ -43,13 +59,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_folder: str)
     benchmark = spark.read.parquet(f"{data_folder}/benchmark.parquet")
     # By text, as doc_id may be null or repeated.
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    leaks = stored(decontaminate.contaminated(texts, benchmark).selectExpr("doc_id AS text_key").distinct(), "leaks")
-    return docs.withColumn("text_key", F.xxhash64("text")).join(leaks, "text_key", "left_anti").select(*docs.columns)
+    with temporary_tables():
+        leaks = decontaminate.contaminated(texts, benchmark).selectExpr("doc_id AS text_key").distinct()
+        leaks = stored(leaks, "leaks", outlives=True)
+    clean = _set_aside(docs).withColumn("text_key", F.xxhash64("text")).join(leaks, "text_key", "left_anti")
+    return _put_back(clean, docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
     """Replace personal data in the texts by pseudonyms of the same format."""
-    return pseudonyms.replace_personal_data(docs, pseudonym_key()).select(*docs.columns)
+    return _put_back(pseudonyms.replace_personal_data(_set_aside(docs), pseudonym_key()), docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
@@ -67,8 +86,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the packed pieces."""
-    docs = spark.read.parquet(f"{data_folder}/documents.parquet")
+    """Apply all stages to the folder's documents and return the packed pieces.
+
+    A stage's result is removed once the next one's is written.
+    """
+    docs, before = spark.read.parquet(f"{data_folder}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_folder), f"stage-{name}")
+        path = scratch_folder(spark, f"stage-{name}")
+        with temporary_tables():
+            stage(spark, docs, data_folder).write.parquet(path)
+        if before:
+            remove_own_folder(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
