@@ -75,10 +75,11 @@ def reject_reason(http_status: str | Column, body: str | Column, parsed: str | C
     few bodies the schema parse already flagged.
     """
     status, text, p = as_col(http_status), as_col(body), as_col(parsed)
-    # The parser stops after the first complete value. Read as the only element
-    # of an array, a body with anything behind it is malformed or has company.
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    closed = F.coalesce(F.size(alone) == 1, F.lit(False))
+    # The parser stops after the first complete value. Read as an array with the
+    # body's hash behind it, a body that isn't one value keeps the hash from second place.
+    mark = F.sha2(text, 256)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>")
+    closed = F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == mark), F.lit(False))
     malformed = ((p.getField(CORRUPT_FIELD).isNotNull() & F.json_object_keys(text).isNull())
                  | ~closed)
     return (F.when(status.isNull() | (status != 200), F.lit(REASON_STATUS))

@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankmart.functions.dates import weekly_calendar
 from rankmart.plans import checks as C
+from rankmart.plans import history as H
 from rankmart.plans import inventory as I
 from rankmart.plans import pipeline as P
 from rankmart.plans import reports as R
 from rankmart.plans import star as S
+from rankmart.plans.cleaning import clean_raw_tables as clean
 from rankmart.plans.ingest import ingest, raw_row_counts
+from rankmart.plans.people import conform_names as standard_names
+from rankmart.plans.people import credited_people as credit_people
+from rankmart.plans.refresh import dimension_members, refresh_star
 from rankmart.plans.trace import chart_rows, traced_entries
 from rankmart.plans.trace import entry_weeks as _entry_weeks
 from rankmart.session import scratch_folder
@@ -51,7 +56,7 @@ def quarantine_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _good_files(spark: SparkSession, folder: str) -> DataFrame:
-    return L.good(L.classify(L.unique_files(read_landed(spark, folder))))
+    return L.good_results(L.unique_files(read_landed(spark, folder)))
 
 
 def flatten_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +126,13 @@ def append_load(spark: SparkSession, folder: str) -> DataFrame:
     return raw_row_counts(spark, warehouse)
 
 
+def clean_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write raw tables that hold each list week once; the entries that stay, with their list week."""
+    cleaned = clean(_raw(spark, folder), scratch_folder(spark, "cleaned"))
+    return traced_entries(cleaned, ["row_id", "load_id", "title", "rank"]).select(
+        "row_id", "load_id", "published_date", "list_id", "title", "rank")
+
+
 # --- raw-table checks ---------------------------------------------------------
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,6 +197,20 @@ def lists_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return S.lists_dimension(_raw(spark, folder).lists)
 
 
+def list_history_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the names of each list with their validity periods and read them back."""
+    path = scratch_folder(spark, "list-history")
+    H.list_history_dimension(_raw(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def conform_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the standard spelling of every author and publisher name and read it back."""
+    path = scratch_folder(spark, "names")
+    standard_names(_raw(spark, folder).entries).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def best_sellers_facts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per raw entry with dimension keys instead of natural values."""
     return S.build_star(spark, _raw(spark, folder)).facts
@@ -197,6 +223,15 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
+def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the landed responses to a written star; every member with its id and whether it is new."""
+    warehouse = _warehouse(spark, folder, "refresh")
+    S.write_star(S.build_star(spark, warehouse.seed), warehouse.star_path)
+    ingest(spark, read_landed(spark, folder), warehouse)
+    refresh_star(spark, warehouse)
+    return dimension_members(spark, warehouse)
+
+
 def validate_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Five checks on a star build: row balance, dense ids and resolvable keys."""
     raw = _raw(spark, folder)
@@ -320,6 +355,21 @@ def first_week_per_title(spark: SparkSession, folder: str) -> DataFrame:
     return R.first_week_per_title(traced)
 
 
+def chart_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken run of a title on a list, counted on the list's own weeks."""
+    return H.chart_runs(_raw(spark, folder))
+
+
+def weekly_chart_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list and week, titles that are new, returned, climbed, fell or dropped out."""
+    return H.weekly_chart_changes(_raw(spark, folder))
+
+
+def credited_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Per credited person, co-authors included, how many titles charted and how well."""
+    return credit_people(_raw(spark, folder).entries)
+
+
 # --- report jobs ------------------------------------------------------------------
 
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,3 +411,21 @@ def adhoc_sql_report(spark: SparkSession, folder: str) -> DataFrame:
     session = spark.newSession()
     raw = _raw(session, folder)
     return P.sql_report(session, PUBLISHER_LISTS_SQL, raw, S.build_star(session, raw))
+
+
+# Example batch: one query whose column doesn't exist, and one without rows.
+QUERY_BATCH = [
+    ("publisher_facts", "SELECT publisher_id, COUNT(*) AS facts FROM best_sellers_facts "
+                        "WHERE publisher_id IS NOT NULL GROUP BY publisher_id"),
+    ("broken", "SELECT no_such_column FROM best_sellers_facts"),
+    ("dates_2025", "SELECT * FROM dates_dimension WHERE year = 2025"),
+    ("raw_loads", "SELECT DISTINCT load_id FROM snapshots"),
+]
+
+
+def run_query_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run an example batch of named SQL texts; one row per query with its outcome."""
+    session = spark.newSession()
+    warehouse = _warehouse(session, folder, "query-batch")
+    star = P.build_and_write_star(session, warehouse.seed, warehouse)
+    return P.run_query_batch(session, QUERY_BATCH, warehouse.seed, star, warehouse)

@@ -176,3 +176,24 @@ def sql_report(spark: SparkSession, sql: str, raw: RawTables, star: Star | None
         csv_export(result, out_path, single_file=single_file)
     return result
 
+
+
+def run_query_batch(spark: SparkSession, queries: Sequence[tuple[str, str]], raw: RawTables, star: Star,
+                    warehouse: Warehouse) -> DataFrame:
+    """Run named SQL texts over the raw and star tables, each written as a CSV file named after it.
+
+    Returns one row per query: ``status`` is ok or failed, ``row_count`` the
+    rows written, ``error`` the engine's reason. A query that fails doesn't
+    stop those behind it.
+    """
+    register_tables(spark, raw, star)
+
+    def one(name: str, sql: str) -> tuple[str, str, int | None, str | None]:
+        try:
+            return name, "ok", csv_export(spark.sql(sql), warehouse.report_path(name)), None
+        except Exception as error:  # whatever stops a caller's query is reported, not raised
+            log.warning("query %s failed: %s", name, error)
+            return name, "failed", None, str(error)
+
+    outcomes = [one(name, sql) for name, sql in queries]
+    return spark.createDataFrame(outcomes, "query string, status string, row_count bigint, error string")

@@ -19,6 +19,7 @@ with the calendar.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -242,4 +243,6 @@ def write_star(star: Star, folder_of) -> dict[str, int]:
 
     tables = star.tables()
     counts = run_together([lambda n=n, df=df: write(n, df) for n, df in tables.items()])
+    # Names this build, so that rows added to an earlier one are never read with it.
+    spark.createDataFrame([(uuid.uuid4().hex,)], "build string").write.mode("overwrite").parquet(folder_of("build"))
     return dict(zip(tables, counts))

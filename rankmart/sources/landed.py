@@ -64,6 +64,16 @@ def good_bodies(files: DataFrame) -> DataFrame:
     return with_reason(files).filter(F.col("reason").isNull()).drop("reason")
 
 
+def good_results(files: DataFrame) -> DataFrame:
+    """The good files with their load id and parsed ``results``.
+
+    Files are sorted out with a schema of one field, so lists and books of a
+    body are parsed once, and only if it is good.
+    """
+    return good_bodies(files).select("source_path", "request_date", "received_at", file_load_id().alias("load_id"),
+                                     parse_body("body").getField("results").alias("results"))
+
+
 def reject_rows(files: DataFrame) -> DataFrame:
     """One row per rejected file with its reason and load id, without parsing lists or books."""
     return (with_reason(files).filter(F.col("reason").isNotNull())
@@ -114,7 +124,8 @@ def list_rows(good_files: DataFrame, keep_books: bool = False) -> DataFrame:
         "source_path", "request_date", "load_id",
         _row_id(F.lit("snapshot"), F.col("load_id")).alias("parent_id"),
         F.col("results.published_date").alias("published_date"),
-        F.posexplode(F.col("results.lists")).alias("list_position", "l"))
+        # Outer, as Spark would otherwise parse each body once more to look for empty arrays.
+        F.posexplode_outer(F.col("results.lists")).alias("list_position", "l")).filter("list_position IS NOT NULL")
     cols = [
         "source_path", "request_date", "load_id", "published_date",
         F.col("list_position").cast("bigint").alias("list_position"),

@@ -139,7 +139,7 @@ class Warehouse:
 
     def _written(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         path = self.raw_path(name)
-        if _exists(spark, path):
+        if exists(spark, path):
             return read_parquet(spark, path, schema)
         return spark.createDataFrame([], schema)
 
@@ -160,7 +160,7 @@ class Warehouse:
         return self._written(spark, "loaded_files", LOADED_FILES_SCHEMA)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
