@@ -19,7 +19,7 @@ from rankmart.plans import pipeline as P
 from rankmart.plans import reports as R
 from rankmart.plans import star as S
 from rankmart.plans.cleaning import clean_raw_tables as clean
-from rankmart.plans.ingest import ingest, raw_row_counts
+from rankmart.plans.ingest import ingest, ingest_by_month, loaded_entries, manifest_rows, raw_row_counts
 from rankmart.plans.people import conform_names as standard_names
 from rankmart.plans.people import credited_people as credit_people
 from rankmart.plans.refresh import dimension_members, refresh_star
@@ -113,8 +113,16 @@ def retrieval_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed files into a new warehouse; returns the loaded book rows."""
-    result = ingest(spark, read_landed(spark, folder), _warehouse(spark, folder, "ingest", False))
-    return result.flattened
+    warehouse = _warehouse(spark, folder, "ingest", False)
+    ingest(spark, read_landed(spark, folder), warehouse)
+    return loaded_entries(spark, warehouse)
+
+
+def ingest_in_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed files in one run per month; the manifest of all runs."""
+    warehouse = _warehouse(spark, folder, "ingest-runs", False)
+    ingest_by_month(spark, read_landed(spark, folder), warehouse)
+    return manifest_rows(spark, warehouse)
 
 
 def append_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +130,7 @@ def append_load(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _warehouse(spark, folder, "append")
     landed = read_landed(spark, folder)
     ingest(spark, landed, warehouse)
-    ingest(spark, landed, warehouse)  # the retry replaces each load's own partition
+    ingest(spark, landed, warehouse, retry=True)  # replaces each load's own rows
     return raw_row_counts(spark, warehouse)
 
 

@@ -104,7 +104,7 @@ def refresh_star(spark: SparkSession, warehouse: Warehouse) -> int:
 
     A rerun finds no such load and changes nothing. One refresh may run at a time.
     """
-    additions, star = _Additions(spark, warehouse), read_refreshed(spark, warehouse)
+    additions = _Additions(spark, warehouse)
     written = warehouse.written_raw(spark)
     loads = written.load_log.filter("status = 0").select("load_id").distinct()
     if additions.loads is not None:
@@ -120,7 +120,7 @@ def refresh_star(spark: SparkSession, warehouse: Warehouse) -> int:
     if number:
         new = RawTables(*(stage(name, df.join(loads, "load_id", "left_semi")) for name, df in
                           (("snapshots", written.snapshots), ("lists", written.lists), ("entries", written.entries))))
-        _add(additions, star, new)
+        _add(additions, read_refreshed(spark, warehouse), new)
         additions.write("loads", loads)
     remove_own_folder(spark, staging)
     return number

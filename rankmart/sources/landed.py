@@ -175,13 +175,13 @@ def _size(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
 
 
-def file_summaries(good_files: DataFrame) -> DataFrame:
-    """Per good file: its list week and how many lists and books it holds."""
+def file_summaries(files: DataFrame, *more: Column) -> DataFrame:
+    """Per classified file: its list week and how many lists and books it holds, and ``more`` columns."""
     lists = F.col("results.lists")
     books = F.aggregate(lists, F.lit(0).cast("bigint"), lambda acc, lst: acc + _size(lst.books))
-    return good_files.select(
+    return files.select(
         "source_path", "request_date",
         F.col("results.published_date").alias("published_date"),
         _size(lists).alias("lists"),
         F.coalesce(books, F.lit(0).cast("bigint")).alias("books"),
-        "load_id")
+        "load_id", *more)

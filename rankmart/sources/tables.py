@@ -2,9 +2,10 @@
 
 Raw tables are ``snapshots`` (one row per loaded answer), ``lists`` (one per
 list of an answer) and ``entries`` (one per book on a list), linked by
-``row_id``/``parent_id``, plus ``load_log``. Loads written by this library are
-partitioned by ``load_id``; a warehouse can also start from existing
-("seed") raw tables that are read but never rewritten.
+``row_id``/``parent_id``, plus ``load_log``. Rows written by this library are
+partitioned by ingest run, and a manifest records which run holds each file; a
+warehouse can also start from existing ("seed") raw tables that are read but
+never rewritten.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankmart.operators.joins import join_checked
 
 _TYPES = {"string": T.StringType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
           "bigint": T.LongType()}
@@ -53,6 +56,9 @@ LOADED_FILES_SCHEMA = _schema(
     "source_path string, request_date date, published_date string, lists bigint, books bigint, "
     "load_id string")
 
+MANIFEST_SCHEMA = T.StructType([*LOADED_FILES_SCHEMA.fields, T.StructField("status", T.StringType()),
+                                T.StructField("retry", T.BooleanType()), T.StructField("inserted_at", T.TimestampNTZType())])
+
 RAW_SCHEMAS = {
     "snapshots": SNAPSHOTS_SCHEMA,
     "lists": LISTS_SCHEMA,
@@ -113,8 +119,8 @@ class RawTables:
 class Warehouse:
     """Folder layout of one warehouse.
 
-    ``raw/<table>`` (partitioned by load_id), ``raw/rejects``,
-    ``raw/loaded_files``, ``star/<table>``, ``reports/<report>`` (CSV) and
+    ``raw/<table>`` (partitioned by run), ``raw/rejects``, ``raw/manifest``,
+    ``star/<table>``, ``reports/<report>`` (CSV) and
     ``export/<table>``.
     """
 
@@ -137,16 +143,47 @@ class Warehouse:
     def staging_path(self, name: str) -> str:
         return f"{self.root}/staging/{name}"
 
-    def _written(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame | None:
+        """All rows ever written to a raw table, those of failed runs included."""
         path = self.raw_path(name)
-        if exists(spark, path):
-            return read_parquet(spark, path, schema)
-        return spark.createDataFrame([], schema)
+        own = T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField("run", T.StringType())])
+        return read_parquet(spark, path, own) if exists(spark, path) else None
+
+    def manifest(self, spark: SparkSession) -> DataFrame | None:
+        """The current load of every file taken so far; None before the first run."""
+        rows = self._read(spark, "manifest", MANIFEST_SCHEMA)
+        replaced = self._replaced(rows)
+        return rows if replaced is None else rows.join(replaced, ["load_id", "batch"], "left_anti")
+
+    def _replaced(self, manifest: DataFrame | None) -> DataFrame | None:
+        """Loads that a later one of the same file replaced; None if there are none."""
+        if manifest is None or manifest.filter("retry").isEmpty():
+            return None
+        again = manifest.join(manifest.filter("retry").select("source_path").distinct(), "source_path", "left_semi")
+        latest = again.groupBy("source_path").agg(F.max("batch").alias("latest"))
+        return again.join(latest, "source_path").filter("batch < latest").select("load_id", "batch")
 
     def written_raw(self, spark: SparkSession) -> RawTables:
-        """Only the raw rows this warehouse wrote itself."""
-        return RawTables(*(self._written(spark, n, RAW_SCHEMAS[n]) for n in RAW_TABLES),
-                         load_log=self._written(spark, "load_log", LOAD_LOG_SCHEMA))
+        """Only the raw rows this warehouse wrote itself, each file's current load."""
+        manifest = self._read(spark, "manifest", MANIFEST_SCHEMA)
+        if manifest is None:
+            return RawTables(*(spark.createDataFrame([], RAW_SCHEMAS[name]) for name in (*RAW_TABLES, "load_log")))
+        replaced, failed = self._replaced(manifest), self._failed(spark, manifest)
+
+        def current(name: str) -> DataFrame:
+            rows = self._read(spark, name, RAW_SCHEMAS[name]).filter(~F.col("batch").isin(failed))
+            if replaced is not None:
+                rows = join_checked(rows, replaced, ["load_id", "batch"], "left_anti")
+            return rows.select(*RAW_SCHEMAS[name].fieldNames())
+
+        log = self.manifest(spark).filter("status = 'loaded'")
+        return RawTables(*map(current, RAW_TABLES),
+                         load_log=log.select("load_id", "request_date", "inserted_at", F.lit(0).cast("bigint").alias("status")))
+
+    def _failed(self, spark: SparkSession, manifest: DataFrame) -> list[str]:
+        """Runs that began to write rows and never finished; few, as they are exceptions."""
+        attempts = spark.read.schema("batch string").parquet(self.raw_path("attempts"))
+        return [row.batch for row in attempts.join(manifest.select("batch").distinct(), "batch", "left_anti").collect()]
 
     def raw(self, spark: SparkSession) -> RawTables:
         """Seed rows plus the rows written here."""
@@ -154,10 +191,16 @@ class Warehouse:
         return written if self.seed is None else self.seed.union(written)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return self._written(spark, "rejects", REJECTS_SCHEMA)
+        """Every rejected file once."""
+        rows = self._read(spark, "rejects", REJECTS_SCHEMA)
+        return spark.createDataFrame([], REJECTS_SCHEMA) if rows is None else (
+            rows.select(*REJECTS_SCHEMA.fieldNames()).dropDuplicates(["source_path"]))
 
     def loaded_files(self, spark: SparkSession) -> DataFrame:
-        return self._written(spark, "loaded_files", LOADED_FILES_SCHEMA)
+        """Every loaded file with its list week and what it held."""
+        manifest = self.manifest(spark)
+        return spark.createDataFrame([], LOADED_FILES_SCHEMA) if manifest is None else (
+            manifest.filter("status = 'loaded'").select(*LOADED_FILES_SCHEMA.fieldNames()))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -3,26 +3,22 @@
 Landed files arrive as Parquet files of ``(source_path, request_date,
 received_at, http_status, body)`` rows in a landing folder. A file-source
 stream picks them up in arrival order; each micro-batch runs the batch ingest
-steps through ``foreachBatch``:
-
-* drop copies inside the batch, classify, stage the parsed answers once;
-* write rejects, raw rows, the loaded-files manifest and the load log.
-
-Every write is partitioned by the file's own load id (derived from the file)
-and replaces only that partition, so a batch replayed after a failure, or a
-copy of a file arriving in a later batch, rewrites identical rows instead of
-adding new ones. Together with the stream checkpoint this gives exactly-once
+job through ``foreachBatch``. The manifest tells which files are loaded, so a batch
+replayed after a failure, or a copy of a file that arrives in a later batch,
+adds nothing. Together with the stream checkpoint this gives exactly-once
 results across stops and restarts without any state store.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rankmart.plans.ingest import load_good_files, stage_path, write_partitions
+from rankmart.plans.ingest import ingest
 from rankmart.sources import landed as L
-from rankmart.sources.tables import LANDED_SCHEMA, Warehouse, remove_own_folder
+from rankmart.sources.tables import LANDED_SCHEMA, Warehouse
 
 
 def landed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,11 +32,9 @@ def landed_stream(spark: SparkSession, landing_path: str, max_files_per_trigger:
 def stream_ingest(spark: SparkSession, landing_path: str, warehouse: Warehouse,
                   checkpoint_path: str, max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Start loading landed files into the warehouse as they arrive."""
+    """Start loading landed files into the warehouse as they arrive, one partition per day."""
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        path = stage_path(spark, L.unique_files(batch), warehouse)
-        load_good_files(spark, spark.read.parquet(path), warehouse)
-        remove_own_folder(spark, path)  # this batch's staging copy is no longer needed
+        ingest(spark, batch, warehouse, run=f"{dt.date.today()}")
 
     writer = (landed_stream(spark, landing_path, max_files_per_trigger).writeStream
               .foreachBatch(load_batch).option("checkpointLocation", checkpoint_path))
@@ -52,9 +46,10 @@ def stream_quarantine(spark: SparkSession, landing_path: str, warehouse: Warehou
                       checkpoint_path: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Start writing rejected landed files to the rejects table as they arrive."""
-    def reject_batch(batch: DataFrame, _batch_id: int) -> None:
+    def reject_batch(batch: DataFrame, batch_id: int) -> None:
         bad = L.reject_rows(L.unique_files(batch))
-        write_partitions(bad, warehouse.raw_path("rejects"))
+        # A replayed batch overwrites its own folder; copies in later ones are dropped on reading.
+        bad.write.mode("overwrite").parquet(f"{warehouse.raw_path('rejects')}/run=quarantine-{batch_id}")
 
     writer = (landed_stream(spark, landing_path, max_files_per_trigger).writeStream
               .foreachBatch(reject_batch).option("checkpointLocation", checkpoint_path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rankmart.plans.ingest import ingest, raw_row_counts
+from rankmart.plans.ingest import ingest, loaded_entries, raw_row_counts
 from rankmart.plans.inventory import field_inventory, infer_responses
 from rankmart.session import scratch_folder
 from rankmart.sources import landed as L
@@ -58,10 +58,10 @@ def test_lineage_ids_link_and_repeat(files):
 
 def test_rerun_adds_no_rows(spark):
     warehouse = Warehouse(scratch_folder(spark, "test-ingest"))
-    result = ingest(spark, landed(spark), warehouse)
-    assert result.flattened.count() == 4
+    assert ingest(spark, landed(spark), warehouse) == 9
+    assert loaded_entries(spark, warehouse).count() == 4
     first = {r.table_name: r.row_count for r in raw_row_counts(spark, warehouse).collect()}
-    ingest(spark, landed(spark), warehouse)
+    assert ingest(spark, landed(spark), warehouse) == 0
     second = {r.table_name: r.row_count for r in raw_row_counts(spark, warehouse).collect()}
     assert first == second == {"snapshots": 3, "lists": 3, "entries": 4}
     log = warehouse.raw(spark).load_log.collect()

@@ -17,12 +17,13 @@ PLANS = [
     "facts_outside_calendar", "book_quarter_best_rank", "publisher_quarter_points",
     "top_title_per_year", "teams_bought_by_year", "list_week_number_ones",
     "first_week_per_title", "entry_weeks", "author_quarter_points", "rank_history_mismatches",
-    "weekly_list_sizes",
+    "weekly_list_sizes", "refresh_star_schema", "clean_raw_tables", "chart_runs", "weekly_chart_changes",
+    "list_history_dimension", "credited_people", "conform_names",
 ]
 SOURCES = [
     "response_field_inventory", "ingest_landed_responses", "landed_for_calendar",
     "quarantine_responses", "flatten_snapshots", "flatten_lists", "flatten_entries",
-    "append_load", "missing_weeks",
+    "append_load", "missing_weeks", "ingest_in_runs",
 ]
 CASES = [("rankmart.plans", n) for n in PLANS] + [("rankmart.sources", n) for n in SOURCES]
 
