@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8          # template words of a window; a shorter item is one window
+COMMON_ITEMS = 20   # a window of more different items than this is an ordinary phrase
 BROADCAST_ROWS = 2_000_000  # benchmark windows (40 bytes each) sent to every executor at most
 
 UNITS = "kg|g|mg|lb|lbs|oz|km|m|cm|mm|mi|miles?|feet|ft|inch(?:es)?|l|ml|litres?|liters?|s|sec|min|minutes?|h|hours?|days?|weeks?|years?|dollars?|euros?|cents?|percent|%"
@@ -68,6 +69,14 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return cut.select("family", "item_at", "length", exact.alias("exact"), F.explode(hashes).alias("hash")).distinct()
 
 
+def _telling(windows: DataFrame) -> DataFrame:
+    """``windows`` without ordinary phrases, but for items that consist of nothing else."""
+    held = windows.groupBy("hash").agg((F.count_distinct("family") > COMMON_ITEMS).alias("common"))
+    marked = windows.join(held, "hash")
+    plain = marked.groupBy("family").agg(F.bool_and("common").alias("only_common"))
+    return marked.join(plain, "family").filter("only_common OR NOT common").drop("common", "only_common")
+
+
 def _document_windows(text: Column, forms: list[tuple[int, bool]]) -> Column:
     """Start and hash of the windows of each form ``(length, exact)``, one at every word."""
     def cut(found: Column, length: int) -> Column:
@@ -87,13 +96,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: doc_id, item_id, ``matched_windows``, and ``changed_slots``, the
     number of slots filled with other values than the item's where most windows
     match. Any shared run of ``WINDOW`` template words is found, and any whole
-    item that is shorter. Of items with equal templates the one with the fewest
+    item that is shorter, unless over ``COMMON_ITEMS`` different items hold it
+    and the item has others. Of items with equal templates the one with the fewest
     changed slots is reported for each place, then the smallest item_id. Texts
     that are null or have no words match nothing.
     """
     items = (benchmark.select("item_id", words(F.col("text")).alias("asked"), templates(F.col("text")).alias("template"))
              .filter("size(template) > 0").withColumn("family", F.xxhash64("template")))
-    known = _item_windows(items)
+    known = _telling(_item_windows(items))
     forms = [(row.length, row.exact) for row in known.groupBy("length", "exact").count().collect()]
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)

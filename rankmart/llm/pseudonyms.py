@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,8 @@ _ACCOUNT = "|".join(rf"(?:{'|'.join(names.split())})\d\d(?: ?[A-Z0-9]){{{size -
 COUNTRY_CODE = re.compile(r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 
 FOUND = re.compile(
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?!\w))"
+    # Names may hold letters of any alphabet, also with accents as marks of their own.
+    r"(?P<email>(?u:(?<![\w.+\u0300-\u036f-])[^\W_][\w.+\u0300-\u036f-]*@(?:[\w-]+\.)+[^\W\d_]{2,}(?!\w)))"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))"
     r"|(?P<date>(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
@@ -92,14 +94,25 @@ def _mixed(text: str, alphabets: list[str], key: bytes, kind: str, reverse: bool
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 
 
+@lru_cache(maxsize=10_000)
+def _alike(character: str) -> str:
+    """The characters that may stand for this one: digits, or letters of the same case and alphabet."""
+    for alphabet in (_DIGITS, _LOWER, _LOWER.upper()):
+        if character in alphabet:
+            return alphabet
+    if character.isascii() or not character.isalpha():
+        return character
+    first, kind = ord(character) // 128 * 128, unicodedata.category(character)
+    return "".join(c for c in map(chr, range(first, first + 128)) if unicodedata.category(c) == kind)
+
+
 @lru_cache(maxsize=100_000)
 def pseudonym(kind: str, value: str, key: bytes, reverse: bool = False) -> str | None:
     """The pseudonym of a value of this kind; None if it isn't a valid one."""
     digits = re.sub(r"\D", "", value)
     if kind == "email":
         name, _, domain = value.partition("@")
-        sets = [next((a for a in (_DIGITS, _LOWER, _LOWER.upper()) if c in a), c) for c in name]
-        return f"{_mixed(name, sets, key, kind, reverse)}@{domain}"
+        return f"{_mixed(name, [_alike(c) for c in name], key, kind, reverse)}@{domain}"
     if kind == "card":
         if check_digit(digits[:-1]) != digits[-1] or digits[0] == "0":
             return None

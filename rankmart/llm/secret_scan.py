@@ -3,7 +3,7 @@
 Three patterns find assigned passwords and tokens, access key ids and long
 hexadecimal numbers. Beyond them, long runs of base64 or hexadecimal digits are
 decoded and reported only if the bytes are a key: an ASN.1 sequence whose
-nested lengths add up exactly (PKCS and X.509 keys), an OpenSSH key, or a
+nested lengths add up exactly (private PKCS and SEC keys), an OpenSSH key, or a
 signed web token whose header is a JSON object that names its algorithm.
 """
 
@@ -36,7 +36,9 @@ LINES = re.compile(rf"{DIGIT}+(?:\r?\n{DIGIT}+)*")
 FENCE = "-----"         # stands before and behind a key in PEM files
 
 OPENSSH = b"openssh-key-v1\0"
-TAGS = (2, 3, 4, 5, 6, 0x30, 0x31, 0xA0, 0xA1, 0xA3)  # ASN.1 values in a key
+INTEGER, OCTETS, SEQUENCE = 2, 4, 0x30
+NESTED = (SEQUENCE, 0x31, 0xA0, 0xA1, 0xA3)         # ASN.1 values that hold others
+TAGS = (INTEGER, 3, OCTETS, 5, 6, 12, 19, 22, 23, 24, *NESTED)  # and all values in a key
 
 Span = tuple[str, int, int]
 
@@ -66,19 +68,35 @@ def _length(data: bytes, at: int) -> tuple[int, int] | None:
     return (start, start + size) if start + size <= len(data) else None
 
 
+def _values(data: bytes, at: int, end: int, depth: int = 0) -> list[tuple[int, bytes]] | None:
+    """Tags and contents of the ASN.1 values that fill a range; None unless they do, nested ones included."""
+    found = []
+    while at < end:
+        tag, inner = data[at], _length(data, at + 1)
+        if inner is None or inner[1] > end or tag not in TAGS or depth > 20:
+            return None
+        if tag in NESTED and _values(data, *inner, depth + 1) is None:
+            return None
+        found.append((tag, data[inner[0]:inner[1]]))
+        at = inner[1]
+    return found
+
+
 def is_key(data: bytes) -> bool:
-    """Whether bytes are an OpenSSH key, or an ASN.1 sequence that holds whole values only."""
+    """Whether bytes are a private key: OpenSSH's format, or an ASN.1 sequence of whole values.
+
+    A private key begins with its version, a small number, or is a sequence with
+    the encrypted key behind it. Public keys and certificates begin otherwise.
+    """
     if data.startswith(OPENSSH):
         return True
     if data[:1] != b"\x30" or (outer := _length(data, 1)) is None or outer[1] != len(data):
         return False
-    at, values = outer[0], 0
-    while at < outer[1]:
-        tag, inner = data[at], _length(data, at + 1)
-        if inner is None or tag not in TAGS:
-            return False
-        at, values = inner[1], values + 1
-    return values >= 2
+    values = _values(data, *outer)
+    if not values or len(values) < 2:
+        return False
+    (tag, first), (second, _) = values[:2]
+    return tag == INTEGER and len(first) == 1 and first[0] <= 3 or len(values) == 2 and (tag, second) == (SEQUENCE, OCTETS)
 
 
 def _promised(head: bytes) -> int:

@@ -99,6 +99,18 @@ def test_international_formats(kind, value):
     assert new != value and pseudonyms.pseudonym(group, new, b"key", reverse=True) == value
 
 
+@pytest.mark.parametrize("value", ["jürgen.müller@firma.de", "josé@example.org", "Øyvind+1@example.no", "иван@example.org",
+                                   "jose\u0301@example.org", "info@müller.example"])
+def test_names_with_any_letters_are_hidden_whole(value):
+    # Made-up addresses.
+    text, found = pseudonyms.pseudonymise(f"an {value}, bitte", b"key")
+    assert found == [("email", 3, 3 + len(value))]
+    new = text[3:-7]
+    name, old = new.partition("@")[0], value.partition("@")[0]
+    assert sum(a == b for a, b in zip(name, old) if a.isalpha()) <= 2
+    assert pseudonyms.pseudonym("email", new, b"key", reverse=True) == value
+
+
 def test_hilbert_neighbours_and_shards(spark, docs, empty):
     for columns, bits in ((2, 3), (3, 2)):
         cells = {r.curve: r.cell for r in hilbert.curve_cells(spark, columns, bits).collect()}
@@ -188,6 +200,15 @@ def test_items_with_equal_templates_are_told_apart(spark):
     assert _leaks(spark, items, [*items, " ".join(items)]) == {(0, 0), (1, 1), (2, 0), (2, 1)}
 
 
+def test_ordinary_phrases_are_no_leaks(spark):
+    phrase = "choose the best answer from the options given below"
+    own = ["".join(chr(97 + (i * (k + 1) + 7 * k) % 26) for k in range(6)) + chr(97 + i // 26) for i in range(180)]
+    items = [f"{' '.join(own[6 * i:6 * i + 3])} {phrase} {' '.join(own[6 * i + 3:6 * i + 6])}" for i in range(30)] + [phrase]
+    texts = [f"Please {phrase} and wait {i}" for i in range(5)] + [f"so {items[4]} it is"]
+    assert _leaks(spark, items[:-1], texts) == {(5, 4)}
+    assert {item for _, item in _leaks(spark, items, texts[:5])} == {30}
+
+
 def test_short_items_are_found_at_any_place(spark):
     items = ["What is the capital of France?", "Who wrote the first book about the moon?",
              "Who wrote the very first book about the moon?", "Is John Smith 30?"]
@@ -272,6 +293,23 @@ def test_secrets(docs):
     assert {r.spans for r in secret_scan.scan_documents(docs).collect()} == {""}
 
 
+def test_only_private_keys_are_secrets():
+    # Zeros in the form of keys, made up for this test; no real credential.
+    def value(tag, *parts):
+        data = b"".join(parts)
+        return bytes([tag, *([len(data)] if len(data) < 128 else [129, len(data)])]) + data
+
+    version, number, kind = value(2, b"\0"), value(2, bytes(60)), value(0x30, value(6, b"\1"), value(5))
+    private = [value(0x30, version, number, number), value(0x30, version, kind, value(4, bytes(40))),
+               value(0x30, value(2, b"\1"), value(4, bytes(32)), value(0xA0, value(6, b"\1"))), value(0x30, kind, value(4, bytes(60)))]
+    public = [value(0x30, kind, value(3, bytes(60))), value(0x30, number, value(2, b"\1\0\1")),
+              value(0x30, value(0x30, number), kind, value(3, bytes(40))), value(0x30, version, value(0x30, b"\2\5\0"), value(4, bytes(40)))]
+    assert all(map(secret_scan.is_key, private)) and not any(map(secret_scan.is_key, public))
+    for key, kinds in [*[(key, ["key"]) for key in private], *[(key, []) for key in public]]:
+        text = f"-----BEGIN KEY-----\n{base64.b64encode(key).decode()}\n-----END KEY-----"
+        assert [span[0] for span in secret_scan.find_secrets(text)] == kinds
+
+
 @pytest.mark.parametrize("size", [48, 138, 139, 140, 1200])
 def test_encoded_keys_in_texts(size):
     # Zeros in the form of a key, made up for this test; no real credential.
