@@ -32,7 +32,7 @@ PERCENT = 80        # least similarity of linked documents
 BANDS, ROWS = 32, 5  # a pair at 80 % is missed with a probability of 3 in a million
 FIRST_BANDS = 4     # bands of the first round of comparisons
 BITS = 2            # low bits kept of each minimum
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 _HASHES = BANDS * ROWS
 _PER_LONG = 64 // BITS
@@ -46,25 +46,22 @@ class _WordHashes(dict):
         return value
 
 
-@lru_cache(maxsize=1)
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit integers over all others."""
     x = (x ^ x >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ x >> np.uint64(29)
 
 
-def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
+def shingle_set(text: str | None, words: int = WORDS, known: _WordHashes | None = None) -> np.ndarray:
     """Sorted 64-bit fingerprints of the distinct shingles of a whole text.
 
     Words are runs of anything but ASCII white space; A-Z count as lower case.
     A text with fewer words than a shingle has its whole sequence as one.
+    ``known`` remembers the words of earlier texts.
     """
+    known = _WordHashes() if known is None else known
     found = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(_word_hashes().__getitem__, found), np.uint64, len(found))
+    hashes = np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
     size = min(words, len(hashes))
     if not size:
         return hashes
@@ -96,10 +93,11 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _fingerprint(docs: DataFrame, words: int) -> DataFrame:
     """Per document the size and digest of its shingle set, band keys and packed signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()   # given back with the task, as later stages need the memory
         for batch in batches:
             sizes, keys, bands, packed = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                shingles = shingle_set(text.as_py(), words)
+                shingles = shingle_set(text.as_py(), words, known)
                 sizes.append(len(shingles))
                 alone = doc_id is None or not len(shingles)
                 keys.append(f"{doc_id}".encode() if alone else xxhash.xxh128_digest(shingles.tobytes()))
@@ -118,8 +116,9 @@ def _fingerprint(docs: DataFrame, words: int) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
         for batch in batches:
-            sets = [shingle_set(text.as_py(), words).view(np.int64) for text in batch.column(1)]
+            sets = [shingle_set(text.as_py(), words, known).view(np.int64) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
     return docs.select("id", "text").mapInArrow(run, "id BIGINT, shingles ARRAY<BIGINT>")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 
 # Characters that str.split() treats as white space and the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
