@@ -19,6 +19,7 @@ from rankmart.plans import pipeline as P
 from rankmart.plans import reports as R
 from rankmart.plans import star as S
 from rankmart.plans.cleaning import clean_raw_tables as clean
+from rankmart.plans.fields import FieldStore
 from rankmart.plans.ingest import ingest, ingest_by_month, loaded_entries, manifest_rows, raw_row_counts
 from rankmart.plans.people import conform_names as standard_names
 from rankmart.plans.people import credited_people as credit_people
@@ -125,6 +126,13 @@ def ingest_in_runs(spark: SparkSession, folder: str) -> DataFrame:
     return manifest_rows(spark, warehouse)
 
 
+def ingest_every_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all fields of the landed responses, nested arrays as linked tables; what each column holds."""
+    store = FieldStore(spark, scratch_folder(spark, "fields"))
+    store.load(read_landed(spark, folder), "first")
+    return store.filled_columns()
+
+
 def append_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every good file on top of the given raw tables, then retry each load once."""
     warehouse = _warehouse(spark, folder, "append")
