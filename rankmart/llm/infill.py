@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rankmart.llm.batches import small
+
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 INFILL_PERCENT = 50     # documents that are rearranged
 SUFFIX_FIRST_PERCENT = 80   # of these, documents whose suffix comes first
@@ -86,7 +88,7 @@ def infill_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     plain ones have no lengths.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 text = text or b""
@@ -111,7 +113,7 @@ def infill_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
 def restore_documents(rearranged: DataFrame) -> DataFrame:
     """``rearranged`` with the original text as ``restored``, rebuilt from ``text`` and ``form`` alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             restored = [restore(text, form) for text, form in zip(texts, batch.column("form").to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(restored, pa.binary()).cast(pa.string())],

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankmart.llm.batches import small
+
 FEATURES = 4096
 PER_LANGUAGE = 500      # training documents of a language; all that reaches Spark's driver
 SLICE = 1_000_000       # characters looked at together
@@ -120,7 +122,7 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
     chosen = few.select("lang", "text", number.alias("number")).filter(F.col("number") <= per_language)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for text in batch.column(1):
                 counts = sum((np.bincount(g, minlength=FEATURES) for g in trigrams(text.as_py())), np.zeros(FEATURES))
@@ -139,7 +141,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = [model.predict(text.as_py()) for text in batch.column(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankmart.llm.batches import small
 from rankmart.llm.graph import connected_components, stored, temporary_tables
 
 WORDS = 5           # words of a shingle
@@ -94,7 +95,7 @@ def _fingerprint(docs: DataFrame, words: int) -> DataFrame:
     """Per document the size and digest of its shingle set, band keys and packed signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()   # given back with the task, as later stages need the memory
-        for batch in batches:
+        for batch in small(batches):
             sizes, keys, bands, packed = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shingles = shingle_set(text.as_py(), words, known)
@@ -117,7 +118,7 @@ def _fingerprint(docs: DataFrame, words: int) -> DataFrame:
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
-        for batch in batches:
+        for batch in small(batches):
             sets = [shingle_set(text.as_py(), words, known).view(np.int64) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 

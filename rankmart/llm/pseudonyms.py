@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
+from rankmart.llm.batches import small
+
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
@@ -189,7 +191,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts, found = [], []
             for value in batch.column(batch.num_columns - 1).to_pylist():
                 text, own = (None, []) if value is None else pseudonymise(value, key)

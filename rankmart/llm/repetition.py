@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rankmart.llm.batches import small
+
 LEAST_CHARS = 60        # shorter repeats are ordinary phrases
 MOST_COVERED = 0.3      # share of a text that repeats may cover
 MOST_REPEATED = 0.2     # share of a text that the longest repeat may have, ...
@@ -220,7 +222,7 @@ def filter_repetitive(docs: DataFrame, least: int = LEAST_CHARS, most_covered: f
     also where doc_id is null or repeated.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
             rows = [row for group in groups(texts) for row in judge(group, least, most_covered, most_repeated)]
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(COLUMNS.values())]

@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rankmart.llm.batches import small
+
 # Words a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 250_000
 
@@ -101,7 +103,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path, dtype)
-        for batch in batches:
+        for batch in small(batches):
             ids = [tokenizer.ids(value.as_py()) + end for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // width for x in ids], pa.int64()),
