@@ -221,7 +221,8 @@ def _by_differences(placed: DataFrame, sets: DataFrame, firsts: DataFrame, perce
     ``(100 - percent) / (100 + percent)``. That is above 0 when one of them is not
     linked with the pivot. Then one common difference must lie among the first
     ones of both, in any order that holds for all; the rarest come first, so
-    that few members meet. Differences of one member alone are only counted.
+    that few members meet, and a pair only at the first one that it shares.
+    Differences of one member alone are only counted.
     """
     k = (100 - percent) / (100 + percent)
     differences = (placed.filter("id <> pivot").join(sets.toDF("id", "own"), "id")
@@ -240,13 +241,14 @@ def _by_differences(placed: DataFrame, sets: DataFrame, firsts: DataFrame, perce
                    .select("*", F.posexplode("shared").alias("place", "one"))
                    .withColumn("at", F.expr("d - size(shared) + place")).filter("at <= d - least")
                    .select("id", "component", "pivot", "apart", "n", "d", "packed", "at",
-                           F.col("one.difference").alias("difference")), "minhash")
+                           F.col("one.difference").alias("difference"), F.slice("shared.difference", 1, F.col("place")).alias("before")),
+                   "minhash")
     common = f"(l.d + r.d - {k}D * (l.n + r.n)) / 2 - 1e-6D"
     pairs = keyed.filter("apart").alias("l").join(
         keyed.alias("r"), F.expr("l.pivot = r.pivot AND l.difference = r.difference AND l.component <> r.component "
                                  "AND (NOT r.apart OR l.id < r.id) "
                                  f"AND l.at + {common} <= l.d AND r.at + {common} <= r.d")
-        & estimated_near("l.packed", "r.packed", percent)).selectExpr("l.id AS a", "r.id AS b")
+        & estimated_near("l.packed", "r.packed", percent) & ~F.arrays_overlap("l.before", "r.before")).selectExpr("l.id AS a", "r.id AS b")
     with_pivot = members.filter(f"apart AND d <= {k}D * (n + base_n) + 1e-6D").selectExpr("id AS a", "pivot AS b")
     return pairs.unionByName(with_pivot).distinct()
 
