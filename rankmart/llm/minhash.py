@@ -9,9 +9,10 @@ chance collisions estimates the similarity, which drops unlikely pairs; the
 others are compared on their whole sets.
 
 A band key shared by many classes never makes all their pairs. First each
-class is compared with one hub of its buckets, in two rounds. Classes that are
-still in another component than the hub then meet only those that differ from
-the hub in the same places.
+class is compared with one hub of each of its buckets, in a few rounds. Each round
+draws its hubs anew, as one far from the others would leave a whole group
+apart. Classes that are still in another component than their bucket's smallest
+then meet only those that differ from it in the same places.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from rankmart.llm.graph import connected_components, stored, temporary_tables
 WORDS = 5           # words of a shingle
 PERCENT = 80        # least similarity of linked documents
 BANDS, ROWS = 32, 5  # a pair at 80 % is missed with a probability of 3 in a million
-FIRST_BANDS = 4     # bands of the first round of comparisons
+ROUNDS = (4, BANDS, BANDS)  # bands that each round of comparisons with hubs looks at
 BITS = 2            # low bits kept of each minimum
 REMEMBERED_WORDS = 250_000
 
@@ -160,9 +161,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
         # A few bands connect most copies; after that, all bands only see what is still apart.
         components = None
-        for bands in (FIRST_BANDS, BANDS):
-            placed = _in_buckets(firsts, components, bands)
-            pairs = placed.filter("apart").groupBy("id").agg(F.min("hub")).toDF("a", "b")
+        for turn, bands in enumerate(ROUNDS):
+            placed = _in_buckets(firsts, components, bands, f"xxhash64(id, {turn})")
+            pairs = placed.filter("apart").select("id", "hub").distinct().toDF("a", "b")
             new = _confirm(stored(_estimate(pairs, firsts, percent), "minhash"), docs, words, percent)
             components = connected_components(_with_known(new, components))
 
@@ -188,17 +189,18 @@ def _with_known(links: DataFrame, components: DataFrame | None) -> DataFrame:
     return links if components is None else links.unionByName(components.toDF("a", "b"))
 
 
-def _in_buckets(firsts: DataFrame, components: DataFrame | None, bands: int) -> DataFrame:
+def _in_buckets(firsts: DataFrame, components: DataFrame | None, bands: int, order: str = "component") -> DataFrame:
     """Members of the buckets that hold several components.
 
-    The hub is a member of the bucket's smallest component; ``apart`` marks
-    members of the others.
+    The hub is the bucket's first member in ``order``, by default one of its
+    smallest component; ``apart`` marks members of other components than the hub's.
     """
     named = firsts.withColumn("component", F.col("id")) if components is None else (
         firsts.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
     members = named.select("id", "component", F.posexplode(F.slice("bands", 1, bands)).alias("place", "band"))
-    buckets = (members.groupBy("band").agg(F.min(F.struct("component", "id")).alias("hub"), F.max("component").alias("last"))
-               .filter("hub.component < last").selectExpr("band", "hub.id AS hub", "hub.component AS hub_component"))
+    buckets = (members.groupBy("band").agg(F.min(F.struct(F.expr(order).alias("place"), "component", "id")).alias("hub"),
+                                           F.min("component").alias("first"), F.max("component").alias("last"))
+               .filter("first < last").selectExpr("band", "hub.id AS hub", "hub.component AS hub_component"))
     return (members.join(stored(buckets, "minhash"), "band")
             .withColumn("apart", F.expr("component <> hub_component")))
 
