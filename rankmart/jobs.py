@@ -18,6 +18,7 @@ from rankmart.plans import inventory as I
 from rankmart.plans import pipeline as P
 from rankmart.plans import reports as R
 from rankmart.plans import star as S
+from rankmart.plans import corrections
 from rankmart.plans.cleaning import clean_raw_tables as clean
 from rankmart.plans.fields import FieldStore
 from rankmart.plans.ingest import ingest, ingest_by_month, loaded_entries, manifest_rows, raw_row_counts
@@ -149,6 +150,11 @@ def clean_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
         "row_id", "load_id", "published_date", "list_id", "title", "rank")
 
 
+def refetched_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks and titles that landed files change in list weeks loaded before."""
+    return corrections.refetched_changes(_raw(spark, folder), _good_files(spark, folder))
+
+
 # --- raw-table checks ---------------------------------------------------------
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,6 +328,11 @@ def publishers_rank(spark: SparkSession, folder: str) -> DataFrame:
         "publisher_name", "year", "quarter", "total_points", "publishers_rank"))
 
 
+def restate_publishers_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Places in the quarterly publisher ranking that differ once the landed files count too."""
+    return corrections.restated_publishers_rank(_raw(spark, folder), _good_files(spark, folder))
+
+
 def teams_bought(spark: SparkSession, folder: str) -> DataFrame:
     """First-touch attribution of each 2023 title to the review team that needed it first."""
     return R.teams_bought(_chart(spark, folder, "title", "rank"))

@@ -18,7 +18,7 @@ PLANS = [
     "top_title_per_year", "teams_bought_by_year", "list_week_number_ones",
     "first_week_per_title", "entry_weeks", "author_quarter_points", "rank_history_mismatches",
     "weekly_list_sizes", "refresh_star_schema", "clean_raw_tables", "chart_runs", "weekly_chart_changes",
-    "list_history_dimension", "credited_people", "conform_names",
+    "list_history_dimension", "credited_people", "conform_names", "refetched_changes", "restate_publishers_rank",
 ]
 SOURCES = [
     "response_field_inventory", "ingest_landed_responses", "landed_for_calendar",
