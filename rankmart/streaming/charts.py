@@ -1,11 +1,13 @@
 """The current chart of every list, kept up to date as responses land.
 
-The stream's state holds one chart per list: that of the latest list week, then
-of the file received last, then of the greater path. So files may arrive in any
-order, copies included, and a late older week changes nothing.
-
-Every batch writes all current charts to one of two folders in turn. The other
-one keeps the batch before it, so that readers always find a whole table.
+The table holds one chart per list: that of the latest list week, then of the
+file received last, then of the greater path. So files may arrive in any order,
+copies included, and a late older week changes nothing.
+
+Every batch merges its charts with those of the batch before it and writes them
+to one of two folders in turn. The other one keeps the batch before, so that
+readers always find a whole table and a repeated batch starts from the same one.
+The table is all the state there is: a batch costs no state store.
 """
 
 from __future__ import annotations
@@ -29,17 +31,20 @@ def list_charts(files: DataFrame) -> DataFrame:
     A file is usable if it is good and its week a valid date. A list that
     stands in a file several times has all its places in one chart.
     """
-    good = (L.good_results(files).withColumn("week", parse_week("results.published_date"))
-            .filter("week IS NOT NULL"))
+    good = L.good_results(files).withColumn("week", parse_week("results.published_date"))
     places = F.transform("results.lists", lambda item, at: F.struct(
         as_integer(item["list_id"]).alias("list_id"), at.cast("bigint").alias("list_position"),
         item["display_name"].alias("display_name"),
         F.transform(item["books"], lambda book: F.struct(
             as_integer(book["rank"]).alias("rank"), book["title"].alias("title"), book["author"].alias("author"))).alias("books")))
     listed = good.select("week", "received_at", "source_path", places.alias("places"))
-    each = listed.select("*", F.explode(F.array_distinct("places.list_id")).alias("list_id")).filter("list_id IS NOT NULL")
-    return each.select("list_id", F.struct("week", "received_at", "source_path", F.expr(
-        "filter(places, place -> place.list_id = list_id)").alias("places")).alias("chart"))
+    # Each list gets its own places before the rows are made, so that no row carries all lists of its file. Files
+    # without a week go after that, as Spark would otherwise parse each body once more to look for it.
+    lists = F.transform(F.array_distinct("places.list_id"), lambda list_id: F.struct(
+        list_id.alias("list_id"), F.filter("places", lambda place: place.list_id == list_id).alias("places")))
+    each = listed.select("week", "received_at", "source_path", F.inline_outer(F.when(F.col("week").isNotNull(), lists)))
+    return each.filter("list_id IS NOT NULL").select(
+        "list_id", F.struct("week", "received_at", "source_path", "places").alias("chart"))
 
 
 def chart_rows(current: DataFrame) -> DataFrame:
@@ -57,13 +62,16 @@ def _folder(path: str, batch: int) -> str:
 def stream_current_charts(spark: SparkSession, landing_path: str, charts_path: str, checkpoint_path: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start keeping the table of current charts at ``charts_path``."""
-    def write(current: DataFrame, batch: int) -> None:
-        rows = chart_rows(current).withColumn("batch", F.lit(batch).cast("bigint"))
-        rows.write.mode("overwrite").parquet(_folder(charts_path, batch))
-
-    files = landed_stream(spark, landing_path, max_files_per_trigger)
-    writer = (list_charts(files).groupBy("list_id").agg(F.max("chart").alias("chart")).writeStream
-              .outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_path))
+    def merge(files: DataFrame, batch: int) -> None:
+        found = list_charts(files)
+        if batch > 0:
+            before = files.sparkSession.read.schema(found.schema).parquet(_folder(charts_path, batch - 1))
+            found = found.unionByName(before)
+        current = found.groupBy("list_id").agg(F.max("chart").alias("chart"))
+        current.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite").parquet(_folder(charts_path, batch))
+
+    writer = (landed_stream(spark, landing_path, max_files_per_trigger).writeStream
+              .foreachBatch(merge).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -73,4 +81,4 @@ def read_current_charts(spark: SparkSession, charts_path: str) -> DataFrame:
     finished = [path for path in (_folder(charts_path, 0), _folder(charts_path, 1)) if exists(spark, f"{path}/_SUCCESS")]
     tables = {path: spark.read.parquet(path) for path in finished}
     last = max(finished, key=lambda path: tables[path].agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0])
-    return tables[last].select(*COLUMNS)
+    return chart_rows(tables[last]).select(*COLUMNS)

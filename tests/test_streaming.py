@@ -5,6 +5,7 @@ from __future__ import annotations
 from rankmart.plans.ingest import ingest
 from rankmart.session import scratch_folder
 from rankmart.sources.tables import Warehouse
+from rankmart.streaming import charts
 from rankmart.streaming.ingest import run_to_completion, stream_ingest, stream_quarantine
 from tests.landed_rows import ROWS, landed
 
@@ -49,3 +50,15 @@ def test_quarantine_stream_writes_each_reject_once(spark):
     run_to_completion(stream_quarantine(spark, landing, warehouse, checkpoint))
     paths = [r.source_path for r in warehouse.rejects(spark).collect()]
     assert len(paths) == len(set(paths)) == 6
+
+
+def test_current_charts_need_no_state_beside_their_table(spark, tmp_path):
+    landing, table, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/charts", tmp_path / "checkpoint"
+    for rows in (ROWS[:4], ROWS[4:]):
+        _arrive(spark, landing, rows)
+        run_to_completion(charts.stream_current_charts(spark, landing, table, str(checkpoint)))
+    assert not (checkpoint / "state").exists()
+    _arrive(spark, f"{tmp_path}/all", ROWS)
+    run_to_completion(charts.stream_current_charts(spark, f"{tmp_path}/all", f"{tmp_path}/once", f"{tmp_path}/other"))
+    found, expected = (_table(charts.read_current_charts(spark, path), *charts.COLUMNS) for path in (table, f"{tmp_path}/once"))
+    assert found and found == expected
