@@ -159,16 +159,18 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                         .join(classes.alias("c"), F.expr("p.set_key = c.set_key AND p.doc_id = c.id"))
                         .select("id", "bands", "packed").dropDuplicates(["id"]), "minhash")
 
+        shared = _shared_bands(firsts)
+
         # A few bands connect most copies; after that, all bands only see what is still apart.
         components = None
         for turn, bands in enumerate(ROUNDS):
-            placed = _in_buckets(firsts, components, bands, f"xxhash64(id, {turn})")
+            placed = _in_buckets(shared, components, bands, f"xxhash64(id, {turn})")
             pairs = placed.filter("apart").select("id", "hub").distinct().toDF("a", "b")
             new = _confirm(stored(_estimate(pairs, firsts, percent), "minhash"), docs, words, percent)
             components = connected_components(_with_known(new, components))
 
         # Members that still are apart from their bucket's hub meet those they may be linked with.
-        placed = stored(_in_buckets(firsts, components, BANDS)
+        placed = stored(_in_buckets(shared, components, BANDS)
                         .selectExpr("id", "component", "hub_component AS pivot", "apart").distinct(), "minhash")
         sets = _sets_of(placed.select("id").unionByName(placed.selectExpr("pivot AS id")), docs, words)
         pairs = stored(_by_differences(placed, sets, firsts, percent), "minhash")
@@ -189,15 +191,27 @@ def _with_known(links: DataFrame, components: DataFrame | None) -> DataFrame:
     return links if components is None else links.unionByName(components.toDF("a", "b"))
 
 
-def _in_buckets(firsts: DataFrame, components: DataFrame | None, bands: int, order: str = "component") -> DataFrame:
+def _shared_bands(firsts: DataFrame) -> DataFrame:
+    """``(id, bands)`` with the place and key of each band that several classes hold.
+
+    Most keys are held by one class alone. They are left out once, so that no
+    later round moves them.
+    """
+    each = firsts.select("id", F.posexplode("bands").alias("place", "band"))
+    held = stored(each.groupBy("band").count().filter("count > 1").select("band"), "minhash")
+    return stored(each.join(held, "band").groupBy("id").agg(F.collect_list(F.struct("place", "band")).alias("bands")), "minhash")
+
+
+def _in_buckets(shared: DataFrame, components: DataFrame | None, bands: int, order: str = "component") -> DataFrame:
     """Members of the buckets that hold several components.
 
     The hub is the bucket's first member in ``order``, by default one of its
     smallest component; ``apart`` marks members of other components than the hub's.
     """
-    named = firsts.withColumn("component", F.col("id")) if components is None else (
-        firsts.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    members = named.select("id", "component", F.posexplode(F.slice("bands", 1, bands)).alias("place", "band"))
+    named = shared.withColumn("component", F.col("id")) if components is None else (
+        shared.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    members = named.select("id", "component", F.explode("bands").alias("one")).filter(f"one.place < {bands}").select(
+        "id", "component", "one.band")
     buckets = (members.groupBy("band").agg(F.min(F.struct(F.expr(order).alias("place"), "component", "id")).alias("hub"),
                                            F.min("component").alias("first"), F.max("component").alias("last"))
                .filter("first < last").selectExpr("band", "hub.id AS hub", "hub.component AS hub_component"))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rankmart.llm import (decontaminate, hilbert, huffman, language, minhash, packing, pseudonyms, rotation_codes,
                           secret_scan, tokens, warc)
-from rankmart.llm.graph import stored
+from rankmart.llm.graph import stored, temporary_tables
 from rankmart.session import scratch_folder
 
 ENGLISH = "the river runs past the old mill and the children watch the water turn the wheel"
@@ -402,3 +402,10 @@ def test_rows_with_null_or_repeated_doc_id(spark, data_dir):
         [(None, GERMAN), (7, ENGLISH), (7, "two words"), (7, leak)], key=str)
     clean = corpus_pipeline.drop_benchmark_leaks(spark, table, folder)
     assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[:5], key=str)
+
+
+def test_only_band_keys_of_several_classes_are_kept(spark):
+    firsts = spark.createDataFrame([(1, [10, 20, 30]), (2, [11, 20, 31]), (3, [12, 20, 30]), (4, [13, 21, 32])], "id long, bands array<long>")
+    with temporary_tables():
+        kept = {row.id: sorted(map(tuple, row.bands)) for row in minhash._shared_bands(firsts).collect()}
+    assert kept == {1: [(1, 20), (2, 30)], 2: [(1, 20)], 3: [(1, 20), (2, 30)]}
