@@ -128,7 +128,7 @@ class FieldStore:
         A run that failed may be repeated under its name, which replaces what it left.
         """
         known = self._committed("files", "source_path STRING, run STRING")
-        files = L.good_bodies(L.unique_files(landed).join(known, "source_path", "left_anti"))
+        files = L.good_bodies(L.spread_files(L.unique_files(landed).join(known, "source_path", "left_anti")))
         staging = f"{self.root}/staging/{run}"
         body = F.try_variant_get(F.parse_json("body"), "$.results", "variant").alias("v")
         files.select("source_path", body).write.mode("overwrite").parquet(staging)

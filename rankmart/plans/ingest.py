@@ -46,7 +46,7 @@ def ingest(spark: SparkSession, landed: DataFrame, warehouse: Warehouse, run: st
     if known is not None and not retry:
         files = files.join(known.select("source_path"), "source_path", "left_anti")
     staging = warehouse.staging_path(f"responses-{batch}")
-    L.classify(files).write.parquet(staging)
+    L.classify(L.spread_files(files)).write.parquet(staging)
     staged = spark.read.parquet(staging)
     taken = staged.count()
     if taken:

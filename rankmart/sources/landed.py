@@ -21,12 +21,24 @@ from rankmart.operators.dedupe import drop_copies
 # Hex characters kept of each SHA-256 lineage id (128 bits).
 ROW_ID_HEX = 32
 
+# Tasks that parse bodies, for each core; several, as files differ in size.
+TASKS_PER_CORE = 4
+
 
 def unique_files(landed: DataFrame) -> DataFrame:
     """One row per ``source_path``; rows sharing a path are identical copies."""
     return drop_copies(landed, "source_path")
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """The same files dealt over all cores by path, for work that parses bodies.
+
+    A scan alone doesn't do that: bodies compress so well that thousands of files
+    may stand in one row group, which one task reads.
+    """
+    return files.repartition(TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism, "source_path")
+
+
 def landed_for_calendar(landed: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct landed files whose request date is a calendar date, all columns unchanged.
 

@@ -63,7 +63,7 @@ def stream_current_charts(spark: SparkSession, landing_path: str, charts_path: s
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start keeping the table of current charts at ``charts_path``."""
     def merge(files: DataFrame, batch: int) -> None:
-        found = list_charts(files)
+        found = list_charts(L.spread_files(files))
         if batch > 0:
             before = files.sparkSession.read.schema(found.schema).parquet(_folder(charts_path, batch - 1))
             found = found.unionByName(before)

@@ -47,7 +47,7 @@ def stream_quarantine(spark: SparkSession, landing_path: str, warehouse: Warehou
                       available_now: bool = True) -> StreamingQuery:
     """Start writing rejected landed files to the rejects table as they arrive."""
     def reject_batch(batch: DataFrame, batch_id: int) -> None:
-        bad = L.reject_rows(L.unique_files(batch))
+        bad = L.reject_rows(L.spread_files(L.unique_files(batch)))
         # A replayed batch overwrites its own folder; copies in later ones are dropped on reading.
         bad.write.mode("overwrite").parquet(f"{warehouse.raw_path('rejects')}/run=quarantine-{batch_id}")
 

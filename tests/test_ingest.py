@@ -9,7 +9,7 @@ from rankmart.plans.inventory import field_inventory, infer_responses
 from rankmart.session import scratch_folder
 from rankmart.sources import landed as L
 from rankmart.sources.tables import Warehouse
-from tests.landed_rows import EXPECTED_REASONS, landed
+from tests.landed_rows import EXPECTED_REASONS, ROWS, landed
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +89,13 @@ def test_light_classification_agrees_with_full_parse(files):
     assert light == full
     assert {r.source_path for r in L.good_bodies(files).collect()} == \
         {r.source_path for r in L.good(L.classify(files)).collect()}
+
+
+def test_files_of_one_part_are_parsed_by_several_tasks(spark, tmp_path):
+    good = ROWS[0]
+    rows = [(f"made-up-{i}.json", *good[1:]) for i in range(40)]
+    landed(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/landed")
+    warehouse = Warehouse(f"{tmp_path}/warehouse")
+    assert ingest(spark, spark.read.parquet(f"{tmp_path}/landed"), warehouse, run="one") == 40
+    assert len(list((tmp_path / "warehouse/raw/entries/run=one").glob("*.parquet"))) > 1
+    assert warehouse.raw(spark).entries.count() == 80
