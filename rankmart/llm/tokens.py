@@ -55,9 +55,11 @@ class WordTokenizer(dict):
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.code = np.dtype(dtype).char
+        self.short = [struct.Struct(f"<{n}{self.code}").pack for n in range(32)]
 
     def _pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+        n = len(ids)
+        return self.short[n](*ids) if n < len(self.short) else struct.pack(f"<{n}{self.code}", *ids)
 
     def _encode(self, text: str) -> bytes:
         return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -65,9 +67,10 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        lowered = word.lower() if word.isascii() else "".join(map(str.lower, word))
+        # Letter by letter where a sigma may end the word, as str.lower() then picks another letter.
+        lowered = "".join(map(str.lower, word)) if "Σ" in word else word.lower()
         stem = lowered.rstrip(string.punctuation)
-        if not stem.isalpha() or not unicodedata.is_normalized("NFC", word):
+        if not stem.isalpha() or not (word.isascii() or unicodedata.is_normalized("NFC", word)):
             ids = self._encode(word)
         elif stem != lowered:  # letters and the marks behind them are separate to the tokenizer
             ids = self[stem] + self[lowered[len(stem):]]
@@ -83,6 +86,8 @@ class WordTokenizer(dict):
             return b""
         if _SEPARATORS.search(text) or (self.mark is not None and self.mark in text):
             return self._encode(text)
+        if text.isascii():
+            text = text.lower()  # so that a word is looked up in one spelling
         return b"".join(map(self.__getitem__, text.split()))
 
 

@@ -52,6 +52,14 @@ def test_control_tokens_inside_texts(vocabulary, text):
     assert np.frombuffer(tokens.WordTokenizer(vocabulary).ids(text), "<u4").tolist() == expected
 
 
+def test_a_word_is_remembered_in_one_spelling(vocabulary):
+    tokenizer = tokens.WordTokenizer(vocabulary)
+    text = "Harbour harbour HARBOUR"
+    assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == \
+        Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+    assert list(tokenizer) == ["harbour"]
+
+
 def test_coded_ids_round_trip(spark, docs, empty, vocabulary):
     found = {r.doc_id: r for r in huffman.round_trip(spark, docs, vocabulary, end_id=1).collect()}
     start = 0
