@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.llm import decontaminate, language, minhash, packing, pseudonyms
-from rankmart.llm.graph import stored, temporary_tables
+from rankmart.llm.graph import stored, temporary_tables, without_rows
 from rankmart.llm.jobs import pseudonym_key, vocabulary
 from rankmart.session import scratch_folder
 from rankmart.sources.tables import remove_own_folder
@@ -50,8 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_folder: str)
         groups = minhash.near_duplicates(rows.selectExpr("row_key AS doc_id", "text")).selectExpr("doc_id AS row_key", "component_id")
         kept = groups.join(ids, "row_key").groupBy("component_id").agg(
             F.expr("min(struct(doc_id IS NULL, doc_id, row_key)).row_key").alias("row_key"))
-        kept = stored(kept.select("row_key"), "kept", outlives=True)
-    return _put_back(rows.join(kept, "row_key", "left_semi"), docs.columns)
+        dropped = stored(ids.select("row_key").join(kept.select("row_key"), "row_key", "left_anti"), "dropped", outlives=True)
+    return _put_back(without_rows(rows, dropped, "row_key"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:

@@ -46,6 +46,19 @@ def temporary_tables() -> Iterator[None]:
             remove_own_folder(spark, path)
 
 
+def without_rows(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``rows`` without those whose ``key`` is in ``dropped``.
+
+    Keys come from ``monotonically_increasing_id`` and lie close together. Those
+    to drop are listed as places of two bytes in blocks of 4,096 keys. So short a
+    list is mostly broadcast, and wide rows need not be shuffled.
+    """
+    block, place = F.expr(f"shiftright({key}, 12)"), F.expr(f"CAST({key} & 4095 AS SMALLINT)")
+    blocks = stored(dropped.groupBy(block.alias("block")).agg(F.collect_set(place).alias("places")), "dropped-rows")
+    return (rows.join(blocks, block == F.col("block"), "left")
+            .filter(F.col("places").isNull() | ~F.array_contains("places", place)).select(*rows.columns))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` of every linked id; a component is named by its smallest id.
 

@@ -23,11 +23,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankmart.llm.batches import small
-from rankmart.llm.graph import connected_components, stored, temporary_tables
+from rankmart.llm.graph import connected_components, stored, temporary_tables, without_rows
 
 WORDS = 5           # words of a shingle
 PERCENT = 80        # least similarity of linked documents
@@ -153,11 +153,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     nothing and are kept.
     """
     with temporary_tables():
-        prints = stored(_fingerprint(docs, words), "minhash")
-        classes = stored(prints.groupBy("set_key").agg(F.min("doc_id").alias("id")), "minhash")
-        firsts = stored(prints.filter("size(bands) > 0").alias("p")
-                        .join(classes.alias("c"), F.expr("p.set_key = c.set_key AND p.doc_id = c.id"))
-                        .select("id", "bands", "packed").dropDuplicates(["id"]), "minhash")
+        prints = stored(_fingerprint(docs, words).withColumn("row", F.monotonically_increasing_id()), "minhash")
+        classes = stored(prints.groupBy("set_key").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.max("n_shingles").alias("size"))
+                         .selectExpr("set_key", "first.doc_id AS id", "first.row AS row", "size"), "minhash")
+        firsts = stored(_first_rows(prints, classes).selectExpr("doc_id AS id", "bands", "packed"), "minhash")
 
         shared = _shared_bands(firsts)
 
@@ -186,6 +185,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         return stored(result, "near-duplicates", outlives=True)
 
 
+def _first_rows(prints: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``prints`` that stand for a class in comparisons, one for each id."""
+    firsts = classes.filter("id IS NOT NULL AND size > 0").groupBy("id").agg(F.min("row").alias("row"))
+    others = prints.select("row").join(firsts, "row", "left_anti")
+    return without_rows(prints, others, "row")
+
+
 def _with_known(links: DataFrame, components: DataFrame | None) -> DataFrame:
     """New links beside those from every id to its component so far."""
     return links if components is None else links.unionByName(components.toDF("a", "b"))
@@ -195,11 +201,12 @@ def _shared_bands(firsts: DataFrame) -> DataFrame:
     """``(id, bands)`` with the place and key of each band that several classes hold.
 
     Most keys are held by one class alone. They are left out once, so that no
-    later round moves them.
+    later round moves them. A window counts the classes of a key, as that moves
+    the keys once where a join with their counts would do so twice.
     """
     each = firsts.select("id", F.posexplode("bands").alias("place", "band"))
-    held = stored(each.groupBy("band").count().filter("count > 1").select("band"), "minhash")
-    return stored(each.join(held, "band").groupBy("id").agg(F.collect_list(F.struct("place", "band")).alias("bands")), "minhash")
+    held = each.withColumn("classes", F.count("*").over(Window.partitionBy("band"))).filter("classes > 1")
+    return stored(held.groupBy("id").agg(F.collect_list(F.struct("place", "band")).alias("bands")), "minhash")
 
 
 def _in_buckets(shared: DataFrame, components: DataFrame | None, bands: int, order: str = "component") -> DataFrame:
@@ -238,31 +245,36 @@ def _by_differences(placed: DataFrame, sets: DataFrame, firsts: DataFrame, perce
     linked with the pivot. Then one common difference must lie among the first
     ones of both, in any order that holds for all; the rarest come first, so
     that few members meet, and a pair only at the first one that it shares.
-    Differences of one member alone are only counted.
+    Differences that one component alone holds bring no such pair and are only
+    counted; the others are numbered in that order within their pivot.
     """
     k = (100 - percent) / (100 + percent)
     differences = (placed.filter("id <> pivot").join(sets.toDF("id", "own"), "id")
-                   .join(sets.toDF("pivot", "base"), "pivot")
+                   .join(_only(sets, placed.select("pivot")).toDF("pivot", "base"), "pivot")
                    .selectExpr("id", "component", "pivot", "apart", "size(own) AS n", "size(base) AS base_n",
                                "concat(array_except(own, base), array_except(base, own)) AS differences")
                    .withColumn("d", F.size("differences")))
     least = f"greatest(1, CAST(ceil((d - {k}D * n + IF(apart, -{k}D, {k}D) * base_n) / 2 - 1e-6D) AS INT))"
     members = stored(differences.withColumn("least", F.expr(least)).filter("least <= d")
                      .join(firsts.select("id", "packed"), "id"), "minhash")
-    each = stored(members.select("id", "pivot", F.explode("differences").alias("difference")), "minhash")
-    held = stored(each.groupBy("pivot", "difference").count().filter("count > 1"), "minhash")
+    each = stored(members.select("id", "component", "pivot", F.explode("differences").alias("difference")), "minhash")
+    held = stored(each.groupBy("pivot", "difference")
+                  .agg(F.count("*").alias("count"), F.min("component").alias("first"), F.max("component").alias("last"))
+                  .filter("first < last")
+                  .select("pivot", "difference", F.row_number().over(Window.partitionBy("pivot").orderBy("count", "difference")).alias("number")),
+                  "minhash")
     shared = (each.join(held, ["pivot", "difference"]).groupBy("id", "pivot")
-              .agg(F.sort_array(F.collect_list(F.struct("count", "difference"))).alias("shared")))
+              .agg(F.sort_array(F.collect_list("number")).alias("shared")))
     keyed = stored(members.drop("differences").join(shared, ["id", "pivot"])
-                   .select("*", F.posexplode("shared").alias("place", "one"))
+                   .select("*", F.posexplode("shared").alias("place", "number"))
                    .withColumn("at", F.expr("d - size(shared) + place")).filter("at <= d - least")
-                   .select("id", "component", "pivot", "apart", "n", "d", "packed", "at",
-                           F.col("one.difference").alias("difference"), F.slice("shared.difference", 1, F.col("place")).alias("before")),
-                   "minhash")
+                   .select("id", "component", "pivot", "apart", "n", "d", "packed", "at", "number",
+                           F.slice("shared", 1, F.col("place")).alias("before")), "minhash")
     common = f"(l.d + r.d - {k}D * (l.n + r.n)) / 2 - 1e-6D"
-    pairs = keyed.filter("apart").alias("l").join(
-        keyed.alias("r"), F.expr("l.pivot = r.pivot AND l.difference = r.difference AND l.component <> r.component "
-                                 "AND (NOT r.apart OR l.id < r.id) "
+    # Members apart come first on both sides. No condition is on one side alone, so that both share one exchange.
+    pairs = keyed.alias("l").join(
+        keyed.alias("r"), F.expr("l.pivot = r.pivot AND l.number = r.number AND l.component <> r.component "
+                                 "AND struct(NOT l.apart, l.id) < struct(NOT r.apart, r.id) "
                                  f"AND l.at + {common} <= l.d AND r.at + {common} <= r.d")
         & estimated_near("l.packed", "r.packed", percent) & ~F.arrays_overlap("l.before", "r.before")).selectExpr("l.id AS a", "r.id AS b")
     with_pivot = members.filter(f"apart AND d <= {k}D * (n + base_n) + 1e-6D").selectExpr("id AS a", "pivot AS b")
@@ -275,6 +287,11 @@ def _sets_of(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return stored(_whole_sets(texts, words), "minhash")
 
 
+def _only(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``sets`` with these ids, so that a join moves no others."""
+    return sets.join(ids.toDF("id").distinct(), "id", "left_semi")
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     ids = pairs.selectExpr("a AS id").unionByName(pairs.selectExpr("b AS id"))
@@ -282,6 +299,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    both = (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    both = (pairs.join(_only(sets, pairs.select("a")).toDF("a", "set_a"), "a")
+            .join(_only(sets, pairs.select("b")).toDF("b", "set_b"), "b")
             .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))))
     return (both.filter(f"100 * common >= {percent} * (size(set_a) + size(set_b) - common)").select("a", "b"))

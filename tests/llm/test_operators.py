@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from rankmart.llm import (decontaminate, hilbert, huffman, language, minhash, packing, pseudonyms, rotation_codes,
                           secret_scan, tokens, warc)
-from rankmart.llm.graph import stored, temporary_tables
+from rankmart.llm.graph import stored, temporary_tables, without_rows
 from rankmart.session import scratch_folder
 
 ENGLISH = "the river runs past the old mill and the children watch the water turn the wheel"
@@ -417,3 +417,34 @@ def test_only_band_keys_of_several_classes_are_kept(spark):
     with temporary_tables():
         kept = {row.id: sorted(map(tuple, row.bands)) for row in minhash._shared_bands(firsts).collect()}
     assert kept == {1: [(1, 20), (2, 30)], 2: [(1, 20)], 3: [(1, 20), (2, 30)]}
+
+
+def test_texts_stay_where_they_are_when_near_duplicates_go(spark, data_dir):
+    texts = [" ".join(f"w{i}x{at}" for at in range(8)) for i in range(4000)]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(texts + texts[:40])], "doc_id long, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    with temporary_tables():
+        once = corpus_pipeline.drop_near_duplicates(spark, table, f"{data_dir}/sf0.001")
+        try:
+            spark.conf.set(limit, "8k")  # far less than the ids of all rows take
+            plan = once._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set(limit, before)
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert sorted(row.doc_id for row in once.collect()) == list(range(4000))
+
+
+def test_an_empty_text_does_not_hide_another_with_its_doc_id(spark):
+    text = " ".join(f"w{at}" for at in range(60))
+    rows = [(7, ""), (7, text), (9, f"{text} more")]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert sorted(map(tuple, found.select("doc_id", "component_id").collect())) == [(7, 7), (7, 7), (9, 7)]
+
+
+def test_rows_are_left_out_by_key(spark):
+    rows = spark.range(20_000, numPartitions=3).withColumn("key", F.monotonically_increasing_id())
+    with temporary_tables():
+        kept = without_rows(rows, rows.filter("id % 7 = 0").select("key"), "key")
+        assert kept.columns == ["id", "key"]
+        assert sorted(row.id for row in kept.collect()) == [i for i in range(20_000) if i % 7]
